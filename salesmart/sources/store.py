@@ -20,6 +20,26 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
+def hadoop_path(spark: SparkSession, location: str):
+    """(FileSystem, Path) of a location on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    fs, path = hadoop_path(spark, location)
+    return bool(fs.exists(path))
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """Sorted names of the folders directly below ``location`` (none when it is missing)."""
+    fs, path = hadoop_path(spark, location)
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+
+
 class TableStore:
     """Versioned tables below ``root``, optionally registered in catalog ``schema``."""
 
@@ -33,22 +53,11 @@ class TableStore:
             )
 
     # -- storage listing (Hadoop FileSystem, so any cluster file system works)
-    def _path(self, location: str):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
     def _exists(self, location: str) -> bool:
-        fs, path = self._path(location)
-        return bool(fs.exists(path))
+        return path_exists(self.spark, location)
 
     def _subfolders(self, location: str) -> list[str]:
-        fs, path = self._path(location)
-        if not fs.exists(path):
-            return []
-        return sorted(
-            st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()
-        )
+        return subfolders(self.spark, location)
 
     # -- versions
     def location(self, name: str) -> str:
