@@ -1,7 +1,6 @@
 """Reusable DataFrame operators that scale past a single task per group."""
 
 from salesmart.operators.dedupe import distinct_rows, one_row_per_line
-from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.keys import assign_dense_keys
 from salesmart.operators.merge import assert_unique_keys, merge_replace
 from salesmart.operators.prefix import positions, prefix_aggregate
@@ -12,7 +11,6 @@ from salesmart.operators.topk import top_k_with_ties
 __all__ = [
     "assert_unique_keys",
     "assign_dense_keys",
-    "broadcast_if_small",
     "distinct_rows",
     "heavy_hitters",
     "latest_attribute",

@@ -11,30 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import DIMENSIONS, FACT_COLUMNS
-from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.merge import merge_replace
 from salesmart.sources.store import TableStore
 
 FACT = "fact_sales"
 FACT_KEYS = ["dim_branch_key", "dim_model_key", "dim_dealer_key", "dim_date_key"]
 
-# Dimension rows below which a lookup side is broadcast; bigger dimensions are
-# joined by shuffle, where adaptive execution splits a hot business key.
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
-
 def resolve_keys(silver: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Left-join each dimension on its business key; the row count is unchanged.
 
-    Each dimension holds a business key once, so no join multiplies rows.
+    Each dimension holds a business key once, so no join multiplies rows.  No
+    broadcast is forced: a dimension whose stored size is under Spark's
+    broadcast threshold is broadcast by the planner, and adaptive execution
+    converts a shuffle join to a broadcast at run time when the measured size
+    allows.  A large dimension (dealers grow with the data) stays a shuffle
+    join, where adaptive execution splits the partition of a hot business key.
     """
     fact = silver
     for role in ("branch", "model", "dealer", "date"):
         spec = DIMENSIONS[role]
         lookup = dimensions[role].select(spec.business_key, spec.surrogate_key)
-        fact = fact.join(
-            broadcast_if_small(lookup, LOOKUP_BROADCAST_ROWS), spec.business_key, "left"
-        )
+        fact = fact.join(lookup, spec.business_key, "left")
     return fact.select(*FACT_COLUMNS)
 
 

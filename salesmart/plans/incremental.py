@@ -35,8 +35,8 @@ def read_mark(store: TableStore, seed: str = SEED_MARK) -> str:
 
 def write_mark(store: TableStore, value: str) -> None:
     """Replace the one-row mark state in a single commit."""
-    spark = store.spark
-    store.write(MARK_TABLE, spark.createDataFrame([(value,)], "last_load string").coalesce(1))
+    one_row = store.spark.range(1).select(F.lit(value).cast("string").alias("last_load"))
+    store.write(MARK_TABLE, one_row)
 
 
 def seed_mark_state(store: TableStore, marks: DataFrame) -> None:
@@ -90,16 +90,23 @@ class LoadResult:
 def load_increment(store: TableStore, landing: DataFrame) -> LoadResult:
     """Copy the rows above the mark into a bronze batch, then advance the mark.
 
-    If no row qualifies nothing is written and the mark stays.  The mark never
-    moves back.
+    The new mark is the greatest period id of the batch just committed, so
+    the landing is scanned once, and only the part above the mark: the
+    ``date_id > mark`` filter reaches the Parquet scan and skips row groups
+    whose statistics lie below it.  Rows that land while the batch is being
+    written either make it into the batch, and the mark covers them, or wait
+    for the next run.  If no row qualifies nothing is written and the mark
+    stays; the mark never moves back.
     """
     low = read_mark(store)
-    high = high_watermark(landing)
-    if high is None or high <= low:
+    increment = landing.where(F.col("date_id") > low).select(*LANDING_COLUMNS)
+    if not increment.limit(1).collect():
         return LoadResult(low, low, None)
-    location = write_bronze_batch(store, extract_increment(landing, low, high), low)
+    location = write_bronze_batch(store, increment, low)
+    batch = store.spark.read.parquet(location)
+    high = high_watermark(batch)
     write_mark(store, high)
-    return LoadResult(low, high, store.spark.read.parquet(location))
+    return LoadResult(low, high, batch)
 
 
 def increment_above_mark(landing: DataFrame, mark: str) -> DataFrame:

@@ -133,8 +133,7 @@ def _first_silver(spark: SparkSession, tables_dir: str, label: str) -> Warehouse
 def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver of a first load, computed without writing (for read-only reports)."""
     landing = _landing(spark, tables_dir)
-    high = incremental.high_watermark(landing)
-    return silver.refine(incremental.extract_increment(landing, SEED_MARK, high))
+    return silver.refine(incremental.increment_above_mark(landing, SEED_MARK))
 
 
 def build_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
