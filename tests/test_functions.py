@@ -47,3 +47,18 @@ def test_failed_rules_in_reporting_order(spark):
               "date_id string, day int, month int, year int, branch_name string, dealer_name string")
     got = [r[0] for r in spark.createDataFrame(rows, schema).select(failed_rules()).collect()]
     assert got == [["branch_id"], ["branch_name", "dealer_name", "units_sold", "revenue", "sale_date"], []]
+
+
+def test_period_slices_cover_the_range_once():
+    from salesmart.sources.jdbc import period_slices
+
+    clauses = period_slices("DT01200", "DT02400", 8)
+    assert len(clauses) == 8
+    assert clauses[0] == "date_id > 'DT01200' AND date_id <= 'DT01350'"
+    assert clauses[-1].endswith("date_id <= 'DT02400'")
+    assert period_slices("DT00005", "DT00005", 4) == []
+    assert period_slices("DT00000", "DT00003", 8) == [
+        "date_id > 'DT00000' AND date_id <= 'DT00001'",
+        "date_id > 'DT00001' AND date_id <= 'DT00002'",
+        "date_id > 'DT00002' AND date_id <= 'DT00003'",
+    ]
