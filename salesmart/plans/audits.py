@@ -535,7 +535,7 @@ def unknown_members_in_increment(increment: DataFrame, dimensions: dict[str, Dat
 
 
 def unknown_members_in_increment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mark = stored_mark(spark, read_table(spark, tables_dir, "load_mark"))
+    mark = stored_mark(read_table(spark, tables_dir, "load_mark"))
     increment = increment_above_mark(_raw(spark, tables_dir), mark)
     dims = {
         name: read_table(spark, tables_dir, name)

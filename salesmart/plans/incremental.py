@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import LANDING_COLUMNS, LANDING_SCHEMA, SEED_MARK
@@ -114,7 +114,7 @@ def increment_above_mark(landing: DataFrame, mark: str) -> DataFrame:
     return landing.where(F.col("date_id") > mark)
 
 
-def stored_mark(spark: SparkSession, marks: DataFrame) -> str:
+def stored_mark(marks: DataFrame) -> str:
     """Mark value of an existing ``last_load`` table, the seed when NULL or missing."""
     value = marks.agg(F.max("last_load")).first()[0]
     return value if value is not None else SEED_MARK

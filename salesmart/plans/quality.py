@@ -20,9 +20,9 @@ from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.tables import read_table
 
 
-def split_valid(store_warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def split_valid(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Write the failing rows with their reasons to the quarantine table; return the valid rows."""
-    store_warehouse.silver_store.write(silver.QUARANTINE, silver.quarantine(rows))
+    warehouse.silver_store.write(silver.QUARANTINE, silver.quarantine(rows))
     return silver.validate(rows)
 
 

@@ -31,18 +31,6 @@ def valid_sales(raw: DataFrame, skip_rules: tuple[str, ...] = ()) -> DataFrame:
     return one_row_per_line(trim_text(raw).where(passes_rules(skip_rules)))
 
 
-def with_category(sales: DataFrame) -> DataFrame:
-    from salesmart.functions.columns import model_category
-
-    return sales.withColumn("model_category", model_category("model_id"))
-
-
-def with_rev_per_unit(sales: DataFrame) -> DataFrame:
-    from salesmart.functions.columns import rev_per_unit
-
-    return sales.withColumn("rev_per_unit", rev_per_unit("revenue", "units_sold"))
-
-
 def share(part: str, whole: str) -> F.Column:
     """part / whole as a double, NULL when the whole is 0 or NULL."""
     return F.when(F.col(whole) != 0, F.col(part).cast("double") / F.col(whole).cast("double"))

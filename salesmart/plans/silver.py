@@ -10,7 +10,6 @@ id, so genuinely equal sales collapse too; that is the defined effect).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesmart.functions.columns import model_category, rev_per_unit
 from salesmart.functions.rules import failed_rules, passes_rules

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.model import DIMENSIONS, LANDING_COLUMNS, SEED_MARK
+from salesmart.model import DIMENSIONS, SEED_MARK
 from salesmart.plans import dimensions as dims
 from salesmart.plans import facts, incremental, reports, silver
 from salesmart.session import fresh_name, fresh_run_dir
@@ -231,7 +231,7 @@ def _upsert(spark: SparkSession, tables_dir: str, role: str) -> DataFrame:
     spec = DIMENSIONS[role]
     warehouse = Warehouse.fresh(spark, f"upsert_{spec.name}")
     warehouse.import_dimension(role, read_table(spark, tables_dir, spec.name))
-    mark = incremental.stored_mark(spark, read_table(spark, tables_dir, "load_mark"))
+    mark = incremental.stored_mark(read_table(spark, tables_dir, "load_mark"))
     increment = incremental.increment_above_mark(_landing(spark, tables_dir), mark)
     return dims.load_dimension(warehouse.gold, increment, spec)
 
@@ -253,7 +253,7 @@ def upsert_dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _increment_members(spark: SparkSession, tables_dir: str, role: str) -> DataFrame:
-    mark = incremental.stored_mark(spark, read_table(spark, tables_dir, "load_mark"))
+    mark = incremental.stored_mark(read_table(spark, tables_dir, "load_mark"))
     increment = incremental.increment_above_mark(_landing(spark, tables_dir), mark)
     return dims.dimension_members(increment, DIMENSIONS[role])
 
@@ -282,10 +282,6 @@ def branch_name_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _landing_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LANDING_COLUMNS)
-
-
 # DuckDB reference texts of the mark-based increment.
 BRONZE_INCREMENT_SQL = """
 SELECT branch_id, dealer_id, model_id, revenue, units_sold, date_id, day, month, year,

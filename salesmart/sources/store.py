@@ -98,7 +98,8 @@ class TableStore:
         current = self.current_location(name)
         if current is None:
             return None
-        self._register(name, current)
+        if self.schema and "/" not in name and not self._registered(name):
+            self._register(name, current)
         return self.spark.read.parquet(current)
 
     def read_all(self, prefix: str) -> DataFrame | None:
@@ -117,11 +118,14 @@ class TableStore:
         self._register(name, target)
         return target
 
+    def _registered(self, name: str) -> bool:
+        return bool(self.spark.catalog.tableExists(f"{self.schema}.{name}"))
+
     def _register(self, name: str, location: str) -> None:
         if not self.schema or "/" in name:
             return
         qualified = f"`{self.schema}`.`{name}`"
-        if self.spark.catalog.tableExists(f"{self.schema}.{name}"):
+        if self._registered(name):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {qualified}")
         else:
