@@ -750,3 +750,51 @@ def approx_top_models_by_units(sales: DataFrame, support: float = 0.01) -> DataF
 
 def approx_top_models_by_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_models_by_units(_sales(spark, tables_dir))
+
+
+def dealer_churn_by_branch(sales: DataFrame) -> DataFrame:
+    """Per branch and year: dealers active there, and those that leave it while staying active.
+
+    A dealer leaves a branch in a year when it sells through the branch that
+    year, not the next calendar year, yet sells through another branch in the
+    next year.  The last year with sales is left out.
+    """
+    active = sales.select("branch_id", "dealer_id", "year").distinct()
+    next_at_branch = active.select("branch_id", "dealer_id", (F.col("year") - 1).alias("year"))
+    dealer_next_year = (
+        active.select("dealer_id", (F.col("year") - 1).alias("year")).distinct()
+    )
+    moved = active.join(next_at_branch, ["branch_id", "dealer_id", "year"], "left_anti").join(
+        dealer_next_year, ["dealer_id", "year"], "left_semi"
+    )
+    last_year = active.agg(F.max("year")).scalar()
+    counts = active.groupBy("branch_id", "year").agg(F.count(F.lit(1)).alias("active_dealers"))
+    left = moved.groupBy("branch_id", "year").agg(F.count(F.lit(1)).alias("dealers_moved"))
+    return (
+        counts.where(F.col("year") < last_year)
+        .join(left, ["branch_id", "year"], "left")
+        .select(
+            "branch_id",
+            "year",
+            "active_dealers",
+            F.coalesce("dealers_moved", F.lit(0)).cast("long").alias("dealers_moved"),
+        )
+    )
+
+
+def dealer_churn_by_branch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dealer_churn_by_branch(_sales(spark, tables_dir))
+
+
+DEALER_CHURN_BY_BRANCH_SQL = VALID_SALES_CTE + """
+, active AS (SELECT DISTINCT branch_id, dealer_id, year FROM sales)
+SELECT a.branch_id, a.year, count(*) AS active_dealers,
+       count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM active n WHERE n.branch_id = a.branch_id AND n.dealer_id = a.dealer_id
+             AND n.year = a.year + 1)
+         AND EXISTS (SELECT 1 FROM active o WHERE o.dealer_id = a.dealer_id AND o.year = a.year + 1)
+       ) AS dealers_moved
+FROM active a
+WHERE a.year < (SELECT max(year) FROM active)
+GROUP BY a.branch_id, a.year
+"""

@@ -557,3 +557,44 @@ FROM raw_sales WHERE date_id > (SELECT max(last_load) FROM load_mark)"""
         ("date", "date_id", "dim_date"),
     ]
 )
+
+
+# --- name history ------------------------------------------------------------
+
+
+def branch_name_history(raw: DataFrame) -> DataFrame:
+    """Every name a branch id carried, with the first and last period it was used and its rows.
+
+    Ids and names are trimmed of spaces; case is kept, so a change of case is
+    a name of its own.  This is the history that a Type 1 dimension
+    overwrites.
+    """
+    rows = raw.select(
+        trim_spaces("branch_id").alias("branch_id"),
+        trim_spaces("branch_name").alias("branch_name"),
+        "date_id",
+    ).where(
+        F.col("branch_id").isNotNull()
+        & (F.col("branch_id") != "")
+        & F.col("branch_name").isNotNull()
+        & F.col("date_id").isNotNull()
+    )
+    return rows.groupBy("branch_id", "branch_name").agg(
+        F.min("date_id").alias("first_date_id"),
+        F.max("date_id").alias("last_date_id"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+
+
+def branch_name_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return branch_name_history(_raw(spark, tables_dir))
+
+
+BRANCH_NAME_HISTORY_SQL = """
+SELECT trim(branch_id, ' ') AS branch_id, trim(branch_name, ' ') AS branch_name,
+       min(date_id) AS first_date_id, max(date_id) AS last_date_id, count(*) AS row_count
+FROM raw_sales
+WHERE branch_id IS NOT NULL AND trim(branch_id, ' ') <> '' AND branch_name IS NOT NULL
+  AND date_id IS NOT NULL
+GROUP BY 1, 2
+"""

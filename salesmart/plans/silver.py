@@ -49,19 +49,33 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     return rows.select(*LANDING_COLUMNS).distinct()
 
 
-def refine_clean(bronze: DataFrame) -> DataFrame:
-    """Silver with cleaning: trimmed, validated and de-duplicated rows plus derived columns."""
-    return refine(deduplicate(validate(bronze)))
-
-
-def build_silver(store: TableStore, bronze: DataFrame, clean: bool = False) -> DataFrame:
+def refine_clean(bronze: DataFrame, validated: bool = True, deduplicated: bool = True) -> DataFrame:
+    """Silver with cleaning: trimmed and validated and/or de-duplicated rows plus derived columns."""
+    rows = validate(bronze) if validated else bronze.select(*LANDING_COLUMNS)
+    return refine(deduplicate(rows) if deduplicated else rows)
+
+
+def build_silver(
+    store: TableStore,
+    bronze: DataFrame,
+    clean: bool = False,
+    *,
+    validated: bool | None = None,
+    deduplicated: bool | None = None,
+) -> DataFrame:
     """Replace the silver dataset with the refinement of ``bronze`` and return it.
 
-    With ``clean`` the failing rows are written to the quarantine table first.
+    Both cleaning steps are off by default, so silver keeps every bronze row.
+    ``clean`` switches on validation and de-duplication together; each can
+    also be chosen on its own.  With validation the failing rows are written
+    to the quarantine table first.
     """
-    if clean:
+    validated = clean if validated is None else validated
+    deduplicated = clean if deduplicated is None else deduplicated
+    if validated:
         store.write(QUARANTINE, quarantine(bronze))
-        silver = refine_clean(bronze)
+    if validated or deduplicated:
+        silver = refine_clean(bronze, validated, deduplicated)
     else:
         silver = refine(bronze)
     store.write(SILVER, silver.select(*SILVER_COLUMNS))

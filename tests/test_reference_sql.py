@@ -43,6 +43,8 @@ CASES = {
     "lapsed_dealers_per_year": (analytics.lapsed_dealers_per_year_job, analytics.LAPSED_DEALERS_PER_YEAR_SQL),
     "median_rev_per_unit_by_category": (analytics.median_rev_per_unit_by_category_job, analytics.MEDIAN_REV_PER_UNIT_BY_CATEGORY_SQL),
     "rev_per_unit_outliers": (analytics.rev_per_unit_outliers_job, analytics.REV_PER_UNIT_OUTLIERS_SQL),
+    "dealer_churn_by_branch": (analytics.dealer_churn_by_branch_job, analytics.DEALER_CHURN_BY_BRANCH_SQL),
+    "branch_name_history": (audits.branch_name_history_job, audits.BRANCH_NAME_HISTORY_SQL),
     "branch_row_share": (audits.branch_row_share_job, audits.BRANCH_ROW_SHARE_SQL),
     "sales_column_profile": (audits.sales_column_profile_job, audits.SALES_COLUMN_PROFILE_SQL),
     "period_calendar_span": (audits.period_calendar_span_job, audits.PERIOD_CALENDAR_SPAN_SQL),
