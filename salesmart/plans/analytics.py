@@ -605,12 +605,18 @@ GROUP BY a.year
 
 
 def _rev_per_unit_rows(sales: DataFrame) -> DataFrame:
+    """Revenue per unit per sale, with a 64-bit hash of its file line to order equal values.
+
+    The hash only breaks ties between equal values, so a collision cannot
+    change a quantile; it keeps the sorted rows narrow.
+    """
     return sales.select(
         "file_name",
         "line_no",
         "model_id",
         model_category("model_id").alias("model_category"),
         rev_per_unit("revenue", "units_sold").alias("rev_per_unit"),
+        F.xxhash64("file_name", "line_no").alias("_line_hash"),
     )
 
 
@@ -625,8 +631,8 @@ def median_rev_per_unit_by_category(sales: DataFrame) -> DataFrame:
     rows = _rev_per_unit_rows(sales)
     counts = rows.groupBy("model_category").agg(F.count(F.lit(1)).alias("sales"))
     placed = positions(
-        rows.select("model_category", "rev_per_unit", "file_name", "line_no"),
-        ["rev_per_unit", "file_name", "line_no"],
+        rows.select("model_category", "rev_per_unit", "_line_hash"),
+        ["rev_per_unit", "_line_hash"],
         "_position",
         partition_by=["model_category"],
     )
@@ -694,8 +700,8 @@ def rev_per_unit_outliers(sales: DataFrame, min_sales: int = 20, fence: float =
     )
     eligible = rows.join(counts, "model_id", "left_semi")
     placed = positions(
-        eligible.select("model_id", "rev_per_unit", "file_name", "line_no"),
-        ["rev_per_unit", "file_name", "line_no"],
+        eligible.select("model_id", "rev_per_unit", "_line_hash"),
+        ["rev_per_unit", "_line_hash"],
         "_position",
         partition_by=["model_id"],
     ).join(counts, "model_id")
