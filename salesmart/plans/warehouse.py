@@ -27,20 +27,37 @@ class Warehouse:
 
     ``schema_prefix`` names the catalog schemas ``<prefix>_silver`` and
     ``<prefix>_gold``, created when absent.
+
+    By default every run replaces silver from all of bronze and overwrites the
+    fact from all of silver.  With ``per_batch`` the same tables are kept per
+    bronze batch instead: silver is a row-by-row refinement of bronze, and a
+    fact row depends only on key mappings that never change once assigned,
+    so each batch is refined and resolved once, when it is committed, and a
+    run costs the size of its increment rather than of the whole history.
+    Derived tables are named after the bronze batch version they come from,
+    so a batch that is committed again after a stop is derived again and the
+    old derivation is no longer read.  Both modes give the same tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema_prefix: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema_prefix: str | None = None,
+        per_batch: bool = False,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.per_batch = per_batch
         prefix = schema_prefix or "sales"
         self.silver_store = TableStore(spark, f"{self.root}/silver", f"{prefix}_silver")
         self.gold = TableStore(spark, f"{self.root}/gold", f"{prefix}_gold")
         self.raw = TableStore(spark, f"{self.root}/raw")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str) -> Warehouse:
+    def fresh(cls, spark: SparkSession, label: str, per_batch: bool = False) -> Warehouse:
         """A new, empty warehouse in a fresh folder below the checkpoint folder."""
-        return cls(spark, fresh_run_dir(spark, label), fresh_name(label))
+        return cls(spark, fresh_run_dir(spark, label), fresh_name(label), per_batch)
 
     # -- bronze
     def mark(self) -> str:
@@ -55,11 +72,44 @@ class Warehouse:
     def bronze(self) -> DataFrame:
         return incremental.read_bronze(self.raw)
 
+    def _bronze_batches(self) -> list[tuple[str, int, str]]:
+        """(batch folder, newest committed version, its location) of every bronze batch."""
+        found = []
+        for name in self.raw.children(incremental.BRONZE):
+            versions = self.raw.committed_versions(name)
+            if versions:
+                location = f"{self.raw.location(name)}/v{versions[-1]:06d}"
+                found.append((name.rsplit("/", 1)[-1], versions[-1], location))
+        return found
+
+    def _per_batch(self, store: TableStore, kind: str, derive=None) -> DataFrame | None:
+        """Union of the ``kind`` tables derived from each bronze batch's newest version.
+
+        With ``derive`` a missing derivation is written first; without it,
+        batches not derived yet are left out.
+        """
+        paths = []
+        for batch, version, location in self._bronze_batches():
+            name = f"{kind}/{batch}/from=v{version:06d}"
+            current = store.current_location(name)
+            if current is None and derive is not None:
+                store.write(name, derive(self.spark.read.parquet(location)))
+                current = store.current_location(name)
+            if current is not None:
+                paths.append(current)
+        return self.spark.read.parquet(*paths) if paths else None
+
     # -- silver
     def build_silver(self, clean: bool = False) -> DataFrame:
+        if self.per_batch and not clean:
+            return self._per_batch(self.silver_store, "silver_batches", silver.refine) or silver.refine(
+                self.bronze()
+            )
         return silver.build_silver(self.silver_store, self.bronze(), clean=clean)
 
     def silver(self) -> DataFrame | None:
+        if self.per_batch:
+            return self._per_batch(self.silver_store, "silver_batches") or silver.refine(self.bronze())
         return self.silver_store.read(silver.SILVER)
 
     # -- gold
@@ -85,18 +135,32 @@ class Warehouse:
         return facts.merge_fact(self.gold, fact_rows)
 
     def fact(self) -> DataFrame | None:
+        if self.per_batch:
+            return self._per_batch(self.gold, "fact_batches")
         return self.gold.read(facts.FACT)
 
+    def refresh_fact_batches(self) -> DataFrame | None:
+        """Resolve the fact rows of every bronze batch not resolved yet (per-batch mode)."""
+        current = {role: self.dimension(role) for role in DIMENSIONS}
+
+        def resolve(bronze_rows: DataFrame) -> DataFrame:
+            return facts.resolve_keys(silver.refine(bronze_rows), current)
+
+        return self._per_batch(self.gold, "fact_batches", resolve)
+
     # -- whole runs
     def run(self, landing: DataFrame) -> None:
-        """One arrival: increment, silver, dimensions from the increment, fact from silver."""
+        """One arrival: increment, silver, dimensions from the increment, then the fact."""
         result = self.load_increment(landing)
         current_silver = self.build_silver()
         if result.loaded:
             self.load_dimensions(result.batch)
         elif self.dimension("branch") is None:
             self.load_dimensions(current_silver.where(F.lit(False)))
-        self.overwrite_fact(current_silver)
+        if self.per_batch:
+            self.refresh_fact_batches()
+        else:
+            self.overwrite_fact(current_silver)
 
     def counts(self, with_bronze: bool = True) -> DataFrame:
         tables: dict[str, DataFrame] = {}
