@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import checkpoint_root
+from salesmart.session import materialize
 
 _SLICE = "_slice"
 _VALUE = "_prefix_value"
@@ -47,26 +47,27 @@ def prefix_aggregate(
     how: str = "sum",
     inclusive: bool = True,
     slices: int | None = None,
+    total_output: str | None = None,
 ) -> DataFrame:
     """Add ``output``: the running ``how`` (sum or max) of ``value`` within ``partition_by``.
 
     Rows are taken in ``order_by`` order; with ``inclusive`` the current row
     counts.  ``order_by`` should be a total order inside each group so that
     the result is deterministic.  A running sum of an empty prefix is 0, a
-    running maximum of one is NULL.
+    running maximum of one is NULL.  With ``total_output`` each row also gets
+    the aggregate over its whole group, taken from the per-slice totals
+    without another pass over the rows.
     """
     if how not in ("sum", "max"):
         raise ValueError(f"unsupported prefix aggregate: {how}")
     agg = F.sum if how == "sum" else F.max
-    checkpoint_root(df.sparkSession)
     groups = list(partition_by)
     order = [_as_col(c) for c in order_by]
 
-    sliced = (
+    sliced = materialize(
         df.withColumn(_VALUE, _as_col(value))
         .repartitionByRange(_slice_count(df, slices), *[F.col(g) for g in groups], *order)
         .withColumn(_SLICE, F.spark_partition_id())
-        .checkpoint(eager=True)
     )
 
     frame_end = Window.currentRow if inclusive else -1
@@ -78,16 +79,21 @@ def prefix_aggregate(
     local = sliced.withColumn(_LOCAL, agg(_VALUE).over(local_window))
 
     before = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
     offsets = (
         sliced.groupBy(_SLICE, *groups)
         .agg(agg(_VALUE).alias(_TOTAL))
         .withColumn(_OFFSET, agg(_TOTAL).over(before))
-        .drop(_TOTAL)
     )
+    extra = []
+    if total_output:
+        offsets = offsets.withColumn(total_output, agg(_TOTAL).over(whole))
+        extra = [F.col(total_output)]
     renamed = offsets.select(
         F.col(_SLICE).alias("_o" + _SLICE),
         *[F.col(g).alias("_o_" + g) for g in groups],
         F.col(_OFFSET),
+        *extra,
     )
     cond = [local[_SLICE] == renamed["_o" + _SLICE]] + [
         local[g].eqNullSafe(renamed["_o_" + g]) for g in groups
@@ -109,8 +115,12 @@ def positions(
     *,
     partition_by: Sequence[str] = (),
     slices: int | None = None,
+    size_output: str | None = None,
 ) -> DataFrame:
-    """Add ``output``: the 0-based position of each row within its group in ``order_by`` order."""
+    """Add ``output``: the 0-based position of each row within its group in ``order_by`` order.
+
+    With ``size_output`` each row also gets the number of rows of its group.
+    """
     return prefix_aggregate(
         df,
         order_by,
@@ -120,4 +130,5 @@ def positions(
         how="sum",
         inclusive=False,
         slices=slices,
+        total_output=size_output,
     )

@@ -17,6 +17,7 @@ from salesmart.operators.prefix import positions
 from salesmart.operators.sketches import heavy_hitters
 from salesmart.operators.topk import top_k_with_ties
 from salesmart.plans.sales import VALID_SALES_CTE, share, valid_sales
+from salesmart.session import materialize
 from salesmart.sources.tables import read_table
 
 
@@ -259,7 +260,11 @@ def branch_revenue_rank(sales: DataFrame) -> DataFrame:
     revenues, found by a distributed prefix count, so a year with millions of
     branches never lands in one task.
     """
-    per = sales.groupBy("year", "branch_id").agg(F.sum("revenue").cast("long").alias("revenue"))
+    # Used three times below, so the aggregate is materialised once in the
+    # reliable checkpoint folder instead of being recomputed from the sales.
+    per = materialize(
+        sales.groupBy("year", "branch_id").agg(F.sum("revenue").cast("long").alias("revenue"))
+    )
     ranked_values = positions(
         per.select("year", "revenue").distinct(),
         [F.col("revenue").desc()],
@@ -623,25 +628,21 @@ def _rev_per_unit_rows(sales: DataFrame) -> DataFrame:
 def median_rev_per_unit_by_category(sales: DataFrame) -> DataFrame:
     """Exact median revenue per unit per model category.
 
-    Each value's position inside its category comes from a distributed prefix
-    count over a range-partitioned sort, so a category holding a third of all
-    sales is spread over many tasks; only the one or two middle rows per
-    category are then kept.
+    Each value's position inside its category, and the category's size, come
+    from a distributed prefix count over a range-partitioned sort, so a
+    category holding a third of all sales is spread over many tasks; only the
+    one or two middle rows per category are then kept.
     """
-    rows = _rev_per_unit_rows(sales)
-    counts = rows.groupBy("model_category").agg(F.count(F.lit(1)).alias("sales"))
     placed = positions(
-        rows.select("model_category", "rev_per_unit", "_line_hash"),
+        _rev_per_unit_rows(sales).select("model_category", "rev_per_unit", "_line_hash"),
         ["rev_per_unit", "_line_hash"],
         "_position",
         partition_by=["model_category"],
+        size_output="sales",
     )
     half = (F.col("sales") - 1) / 2
     return (
-        placed.join(counts, "model_category")
-        .where(
-            (F.col("_position") == F.floor(half)) | (F.col("_position") == F.ceil(half))
-        )
+        placed.where((F.col("_position") == F.floor(half)) | (F.col("_position") == F.ceil(half)))
         .groupBy("model_category", "sales")
         .agg(F.avg("rev_per_unit").alias("median_rev_per_unit"))
     )
@@ -690,21 +691,19 @@ def rev_per_unit_outliers(sales: DataFrame, min_sales: int = 20, fence: float =
     """Sales whose revenue per unit lies outside the model's quartile fences.
 
     Quartiles interpolate linearly at position p * (n - 1) of the model's
-    ascending values.  Positions come from the distributed prefix count, so the
-    quartiles are exact without collecting a model's values in one task.
+    ascending values.  Positions and model sizes come from the distributed
+    prefix count in one pass over the sales, so the quartiles are exact
+    without collecting a model's values in one task.
     """
-    rows = _rev_per_unit_rows(sales)
-    counts = (
-        rows.groupBy("model_id").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_sales)
-    )
-    eligible = rows.join(counts, "model_id", "left_semi")
     placed = positions(
-        eligible.select("model_id", "rev_per_unit", "_line_hash"),
+        _rev_per_unit_rows(sales).select(
+            "model_id", "rev_per_unit", "_line_hash", "file_name", "line_no"
+        ),
         ["rev_per_unit", "_line_hash"],
         "_position",
         partition_by=["model_id"],
-    ).join(counts, "model_id")
+        size_output="_n",
+    ).where(F.col("_n") >= min_sales)
 
     def at(pos: F.Column) -> F.Column:
         return F.max(F.when(F.col("_position") == pos, F.col("rev_per_unit")))
@@ -724,7 +723,7 @@ def rev_per_unit_outliers(sales: DataFrame, min_sales: int = 20, fence: float =
     )
     spread = F.col("q3") - F.col("q1")
     return (
-        eligible.join(quartiles, "model_id")
+        placed.join(quartiles, "model_id")
         .where(
             (F.col("rev_per_unit") < F.col("q1") - fence * spread)
             | (F.col("rev_per_unit") > F.col("q3") + fence * spread)

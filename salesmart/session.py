@@ -38,3 +38,13 @@ def fresh_run_dir(spark: SparkSession, label: str) -> str:
 def fresh_name(label: str) -> str:
     """A catalog-safe unique identifier, used for per-run schemas."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the reliable checkpoint folder and return the materialised frame.
+
+    Used where a result is read more than once, or where its partitioning
+    must not change if a task is recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
