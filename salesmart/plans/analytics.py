@@ -124,20 +124,20 @@ FROM sales GROUP BY month
 def revenue_by_dealer_year(sales: DataFrame) -> DataFrame:
     """Revenue, units and distinct branches served per dealer and year.
 
-    The distinct branches are counted from a pre-aggregated (dealer, year,
-    branch) relation, so a hot dealer is reduced on the map side.
+    One pass: sums per (dealer, year, branch) are combined on the map side,
+    then summed again per (dealer, year), where each remaining row is one
+    branch.
     """
-    sums = sales.groupBy("dealer_id", "year").agg(
-        F.sum("revenue").cast("long").alias("revenue"),
-        F.sum("units_sold").cast("long").alias("units"),
-    )
-    branches = (
-        sales.select("dealer_id", "year", "branch_id")
-        .distinct()
+    return (
+        sales.groupBy("dealer_id", "year", "branch_id")
+        .agg(F.sum("revenue").alias("_revenue"), F.sum("units_sold").alias("_units"))
         .groupBy("dealer_id", "year")
-        .agg(F.count(F.lit(1)).alias("branches"))
+        .agg(
+            F.sum("_revenue").cast("long").alias("revenue"),
+            F.sum("_units").cast("long").alias("units"),
+            F.count(F.lit(1)).alias("branches"),
+        )
     )
-    return sums.join(branches, ["dealer_id", "year"])
 
 
 def revenue_by_dealer_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,23 +501,23 @@ def category_year_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dealer_first_last_sale(sales: DataFrame) -> DataFrame:
-    """First and last period and calendar date per dealer, with active periods and branches."""
-    dated = sales.withColumn("_sale_date", sale_date("year", "month", "day"))
-    spans = dated.groupBy("dealer_id").agg(
+    """First and last period and calendar date per dealer, with active periods and branches.
+
+    One pass: the sales are first reduced to one row per (dealer, period,
+    branch) on the map side, and the distinct counts run over that.
+    """
+    per = sales.groupBy("dealer_id", "date_id", "branch_id").agg(
+        F.min(sale_date("year", "month", "day")).alias("_first"),
+        F.max(sale_date("year", "month", "day")).alias("_last"),
+    )
+    return per.groupBy("dealer_id").agg(
         F.min("date_id").alias("first_date_id"),
         F.max("date_id").alias("last_date_id"),
-        F.min("_sale_date").alias("first_sale_date"),
-        F.max("_sale_date").alias("last_sale_date"),
-    )
-    periods = (
-        sales.select("dealer_id", "date_id").distinct().groupBy("dealer_id")
-        .agg(F.count(F.lit(1)).alias("periods"))
-    )
-    branches = (
-        sales.select("dealer_id", "branch_id").distinct().groupBy("dealer_id")
-        .agg(F.count(F.lit(1)).alias("branches"))
+        F.min("_first").alias("first_sale_date"),
+        F.max("_last").alias("last_sale_date"),
+        F.countDistinct("date_id").alias("periods"),
+        F.countDistinct("branch_id").alias("branches"),
     )
-    return spans.join(periods, "dealer_id").join(branches, "dealer_id")
 
 
 def dealer_first_last_sale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -576,11 +576,13 @@ def lapsed_dealers_per_year(sales: DataFrame) -> DataFrame:
         active_pairs.join(next_year, ["dealer_id", "year"], "left_anti")
         .groupBy("year").agg(F.count(F.lit(1)).alias("lapsed_dealers"))
     )
-    last_year = active_pairs.agg(F.max("year")).scalar()
+    # One row per calendar year, so the window over all of them stays tiny.
+    every_year = Window.partitionBy()
     return (
         active_pairs.groupBy("year")
         .agg(F.count(F.lit(1)).alias("active_dealers"))
-        .where(F.col("year") < last_year)
+        .withColumn("_last_year", F.max("year").over(every_year))
+        .where(F.col("year") < F.col("_last_year"))
         .join(lapsed, "year", "left")
         .select(
             "year",
@@ -772,11 +774,14 @@ def dealer_churn_by_branch(sales: DataFrame) -> DataFrame:
     moved = active.join(next_at_branch, ["branch_id", "dealer_id", "year"], "left_anti").join(
         dealer_next_year, ["dealer_id", "year"], "left_semi"
     )
-    last_year = active.agg(F.max("year")).scalar()
     counts = active.groupBy("branch_id", "year").agg(F.count(F.lit(1)).alias("active_dealers"))
+    # One row per calendar year, so the window over all of them stays tiny;
+    # the last year is then removed by an anti join on the year.
+    years = counts.select("year").distinct()
+    last_year = years.select(F.max("year").over(Window.partitionBy()).alias("year")).distinct()
     left = moved.groupBy("branch_id", "year").agg(F.count(F.lit(1)).alias("dealers_moved"))
     return (
-        counts.where(F.col("year") < last_year)
+        counts.join(last_year, "year", "left_anti")
         .join(left, ["branch_id", "year"], "left")
         .select(
             "branch_id",

@@ -313,8 +313,15 @@ def resent_file_duplicates(raw: DataFrame) -> DataFrame:
         .where(F.col("_arrival") > F.col("_first._arrival"))
         .select("file_name", F.col("_first.file_name").alias("copy_of"), "lines")
     )
-    copy_tuples = tuples.join(candidates.select("file_name", "copy_of"), "file_name")
-    original_tuples = tuples.select(F.col("file_name").alias("_orig"), *[F.col(c).alias(f"_o_{c}") for c in cols])
+    # Only the candidate copies and their originals are compared again; the
+    # semi join on file names reaches below the distinct, so other files'
+    # rows are dropped before that shuffle.
+    involved = candidates.select("file_name").union(
+        candidates.select(F.col("copy_of").alias("file_name"))
+    )
+    subset = raw.select("file_name", *cols).join(involved, "file_name", "left_semi").distinct()
+    copy_tuples = subset.join(candidates.select("file_name", "copy_of"), "file_name")
+    original_tuples = subset.select(F.col("file_name").alias("_orig"), *[F.col(c).alias(f"_o_{c}") for c in cols])
     cond = [copy_tuples["copy_of"] == original_tuples["_orig"]] + [
         copy_tuples[c].eqNullSafe(original_tuples[f"_o_{c}"]) for c in cols
     ]

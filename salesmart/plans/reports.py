@@ -63,28 +63,35 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def fact_silver_reconciliation(silver: DataFrame, fact: DataFrame) -> DataFrame:
-    """Row counts and sums of silver against the fact, and fact rows with a NULL key."""
-    s = silver.agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.sum("revenue").cast("long").alias("silver_revenue"),
-        F.sum("units_sold").cast("long").alias("silver_units"),
-        F.lit(1).alias("_one"),
-    )
-    f = fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("revenue").cast("long").alias("fact_revenue"),
-        F.sum("units_sold").cast("long").alias("fact_units"),
-        fact_rows_with_null_keys(fact).alias("null_key_rows"),
-        F.lit(1).alias("_one"),
+    """Row counts and sums of silver against the fact, and fact rows with a NULL key.
+
+    Both sides are reduced to one labelled row each and combined by a final
+    aggregate over their union, so no join is needed.
+    """
+    def totals(df: DataFrame, side: str, null_keys: F.Column) -> DataFrame:
+        return df.agg(
+            F.lit(side).alias("_side"),
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum("revenue").cast("long").alias("_revenue"),
+            F.sum("units_sold").cast("long").alias("_units"),
+            null_keys.alias("_null_keys"),
+        )
+
+    both = totals(silver, "silver", F.lit(0).cast("long")).unionByName(
+        totals(fact, "fact", fact_rows_with_null_keys(fact))
     )
-    return s.join(f, "_one").select(
-        "silver_rows",
-        "fact_rows",
-        "silver_revenue",
-        "fact_revenue",
-        "silver_units",
-        "fact_units",
-        "null_key_rows",
+
+    def pick(side: str, column: str) -> F.Column:
+        return F.max(F.when(F.col("_side") == side, F.col(column)))
+
+    return both.agg(
+        pick("silver", "_rows").alias("silver_rows"),
+        pick("fact", "_rows").alias("fact_rows"),
+        pick("silver", "_revenue").alias("silver_revenue"),
+        pick("fact", "_revenue").alias("fact_revenue"),
+        pick("silver", "_units").alias("silver_units"),
+        pick("fact", "_units").alias("fact_units"),
+        pick("fact", "_null_keys").alias("null_key_rows"),
     )
 
 
