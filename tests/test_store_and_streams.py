@@ -66,3 +66,29 @@ def test_stream_totals_survive_a_restart(spark, tmp_path):
         query.awaitTermination()
     got = {(r.year, r.branch_name, r.total_units) for r in store.read("units_by_branch_year").collect()}
     assert got == {(2021, None, None), (2021, "North", 7)}
+
+
+def test_late_rows_never_overwrite_newer_branch_names(spark):
+    current = spark.createDataFrame(
+        [("B1", "Stored", 1, None), ("B2", "Two", 5, "DT00010")],
+        "branch_id string, branch_name string, dim_branch_key long, name_date_id string",
+    )
+    first = spark.createDataFrame(
+        [("B1", "New", "DT00008"), ("B2", "Older", "DT00009"), ("B3", "Third", "DT00001"), ("B0", None, "DT00002")],
+        "branch_id string, branch_name string, date_id string",
+    )
+    after_first = streaming.upsert_branch_batch(current, first)
+    got = {r.branch_id: (r.branch_name, r.dim_branch_key, r.name_date_id) for r in after_first.collect()}
+    assert got == {
+        "B1": ("New", 1, "DT00008"),
+        "B2": ("Two", 5, "DT00010"),
+        "B0": (None, 6, "DT00002"),
+        "B3": ("Third", 7, "DT00001"),
+    }
+    late = spark.createDataFrame(
+        [("B1", "Late", "DT00007"), ("B1", "Alpha", "DT00008"), ("B2", "Zed", "DT00010")],
+        "branch_id string, branch_name string, date_id string",
+    )
+    got = {r.branch_id: r.branch_name for r in streaming.upsert_branch_batch(after_first, late).collect()}
+    assert got["B1"] == "New"
+    assert got["B2"] == "Zed"
