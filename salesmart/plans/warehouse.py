@@ -187,13 +187,6 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_sales")
 
 
-def _first_silver(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
-    warehouse = Warehouse.fresh(spark, label)
-    warehouse.load_increment(_landing(spark, tables_dir))
-    warehouse.build_silver()
-    return warehouse
-
-
 def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver of a first load, computed without writing (for read-only reports)."""
     landing = _landing(spark, tables_dir)
@@ -202,7 +195,9 @@ def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load from the seed mark into bronze, then replace silver."""
-    return _first_silver(spark, tables_dir, "build_silver").silver()
+    warehouse = Warehouse.fresh(spark, "build_silver")
+    warehouse.load_increment(_landing(spark, tables_dir))
+    return warehouse.build_silver()
 
 
 def build_silver_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,8 +208,9 @@ def build_silver_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _first_dimension(spark: SparkSession, tables_dir: str, role: str) -> DataFrame:
-    warehouse = _first_silver(spark, tables_dir, f"build_dim_{role}")
-    return dims.load_dimension(warehouse.gold, warehouse.silver(), DIMENSIONS[role])
+    """First load of one dimension from silver rows, written and registered in a fresh gold."""
+    warehouse = Warehouse.fresh(spark, f"build_dim_{role}")
+    return dims.load_dimension(warehouse.gold, silver_rows(spark, tables_dir), DIMENSIONS[role])
 
 
 def build_dim_branch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,29 +229,40 @@ def build_dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _first_dimension(spark, tables_dir, "date")
 
 
-def _initial_gold(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
-    """Silver, the four dimensions and the fact of a first load."""
-    warehouse = _first_silver(spark, tables_dir, label)
-    warehouse.load_dimensions(warehouse.silver())
-    warehouse.overwrite_fact(warehouse.silver())
-    return warehouse
+def _initial_gold(spark: SparkSession, tables_dir: str, label: str) -> tuple[Warehouse, DataFrame]:
+    """The four dimensions, then the fact, of a first load from silver rows.
+
+    Silver is a projection of the landing rows, computed where it is read;
+    only the gold tables are written, dimensions before the fact.
+    """
+    warehouse = Warehouse.fresh(spark, label)
+    rows = silver_rows(spark, tables_dir)
+    warehouse.load_dimensions(rows)
+    warehouse.overwrite_fact(rows)
+    return warehouse, rows
 
 
 def load_fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _initial_gold(spark, tables_dir, "load_fact_sales").fact()
+    return _initial_gold(spark, tables_dir, "load_fact_sales")[0].fact()
 
 
 def warehouse_table_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _initial_gold(spark, tables_dir, "table_counts").counts(with_bronze=False)
+    """Row counts of silver and the gold tables, taken after the fact load."""
+    warehouse, rows = _initial_gold(spark, tables_dir, "table_counts")
+    tables = {"silver": rows}
+    for role in ("branch", "dealer", "model", "date"):
+        tables[DIMENSIONS[role].name] = warehouse.dimension(role)
+    tables["fact_sales"] = warehouse.fact()
+    return reports.table_counts(tables)
 
 
 def fact_silver_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    warehouse = _initial_gold(spark, tables_dir, "reconciliation")
-    return reports.fact_silver_reconciliation(warehouse.silver(), warehouse.fact())
+    warehouse, rows = _initial_gold(spark, tables_dir, "reconciliation")
+    return reports.fact_silver_reconciliation(rows, warehouse.fact())
 
 
 def star_revenue_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    warehouse = _initial_gold(spark, tables_dir, "star_by_category")
+    warehouse, _ = _initial_gold(spark, tables_dir, "star_by_category")
     return reports.star_revenue_by_category(warehouse.fact(), warehouse.dimension("model"))
 
 
