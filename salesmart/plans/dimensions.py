@@ -11,13 +11,17 @@ change and no member is ever deleted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import model_category
 from salesmart.model import DimensionSpec
 from salesmart.operators.keys import assign_dense_keys
+from salesmart.operators.prefix import positions
 from salesmart.operators.survivor import latest_attribute
+from salesmart.session import materialize
 from salesmart.sources.store import TableStore
 
 
@@ -86,16 +90,100 @@ def publish_dimension(store: TableStore, spec: DimensionSpec, dimension: DataFra
     return store.read(spec.name)
 
 
-def load_dimension(store: TableStore, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Create the dimension on first load, otherwise upsert into the stored one.
+def stacked_members(rows: DataFrame, specs: dict[str, DimensionSpec]) -> DataFrame:
+    """Members of several dimensions from one pass over ``rows``: (_dim, _key, _attr).
+
+    Each row is exploded into one entry per dimension and every member's
+    survivor (greatest period, then greatest attribute, NULL lowest) is taken
+    by one partial aggregate, so the rows are read once for all dimensions.
+    Derived attributes are computed from the key afterwards.
+    """
+    entries = [
+        F.struct(
+            F.lit(spec.name).alias("_dim"),
+            F.col(spec.business_key).cast("string").alias("_key"),
+            F.col("date_id").alias("_order"),
+            (
+                F.col(spec.attribute).cast("string")
+                if spec.attribute and not spec.derived
+                else F.lit(None).cast("string")
+            ).alias("_attr"),
+        )
+        for spec in specs.values()
+    ]
+    members = (
+        rows.select(F.explode(F.array(*entries)).alias("_e"))
+        .select("_e.*")
+        .where(F.col("_key").isNotNull())
+        .groupBy("_dim", "_key")
+        .agg(F.max(F.struct("_order", "_attr")).alias("_latest"))
+        .select("_dim", "_key", F.col("_latest._attr").alias("_attr"))
+    )
+    derived = [spec.name for spec in specs.values() if spec.derived]
+    if derived:
+        members = members.withColumn(
+            "_attr", F.when(F.col("_dim").isin(derived), model_category("_key")).otherwise(F.col("_attr"))
+        )
+    return members
 
-    The stored table is found on storage, also after a new session, so an
-    existing dimension is never renumbered.
+
+def load_dimensions(
+    store: TableStore, rows: DataFrame, specs: dict[str, DimensionSpec]
+) -> dict[str, DataFrame]:
+    """Create or upsert several dimensions from ``rows`` and return them as stored.
+
+    One pass over the rows finds every dimension's members, and one
+    distributed prefix count numbers the new members of all dimensions at
+    once (each above its own dimension's greatest key).  Stored tables are
+    found on storage, also after a new session, so an existing dimension is
+    never renumbered.
     """
-    current = store.read(spec.name)
-    if current is None:
-        return publish_dimension(store, spec, build_dimension(rows, spec))
-    return publish_dimension(store, spec, upsert_dimension(current, rows, spec))
+    members = materialize(stacked_members(rows, specs))
+    kept: dict[str, DataFrame | None] = {}
+    starts = {}
+    fresh = []
+    for spec in specs.values():
+        bk, key, attr = spec.business_key, spec.surrogate_key, spec.attribute
+        mine = members.where(F.col("_dim") == spec.name)
+        current = store.read(spec.name)
+        if current is None:
+            kept[spec.name] = None
+            starts[spec.name] = F.lit(0).cast("long")
+            fresh.append(mine)
+            continue
+        current = current.select(*spec.columns)
+        starts[spec.name] = F.coalesce(current.agg(F.max(key)).scalar(), F.lit(0)).cast("long")
+        if attr is None:
+            kept[spec.name] = current
+        else:
+            incoming = mine.select(
+                F.col("_key").alias("_in_key"), F.col("_attr").alias("_in_attr"), F.lit(True).alias("_seen")
+            )
+            kept[spec.name] = current.join(incoming, current[bk] == incoming["_in_key"], "left").select(
+                F.col(bk),
+                F.when(F.col("_seen"), F.col("_in_attr")).otherwise(F.col(attr)).alias(attr),
+                F.col(key),
+            )
+        fresh.append(mine.join(current.select(F.col(bk).alias("_key")), "_key", "left_anti"))
+    numbered = positions(
+        reduce(DataFrame.unionByName, fresh), [F.col("_key")], "_position", partition_by=["_dim"]
+    )
+    published = {}
+    for spec in specs.values():
+        bk, key, attr = spec.business_key, spec.surrogate_key, spec.attribute
+        added = numbered.where(F.col("_dim") == spec.name).select(
+            F.col("_key").alias(bk),
+            *([F.col("_attr").alias(attr)] if attr else []),
+            (starts[spec.name] + F.col("_position") + 1).cast("long").alias(key),
+        )
+        table = added if kept[spec.name] is None else kept[spec.name].unionByName(added)
+        published[spec.name] = publish_dimension(store, spec, table)
+    return published
+
+
+def load_dimension(store: TableStore, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Create the dimension on first load, otherwise upsert into the stored one."""
+    return load_dimensions(store, rows, {spec.name: spec})[spec.name]
 
 
 def members_sql(spec: DimensionSpec, rows: str) -> str:

@@ -122,10 +122,10 @@ class Warehouse:
         return self.gold.read(DIMENSIONS[role].name)
 
     def load_dimensions(self, rows: DataFrame) -> dict[str, DataFrame]:
-        """Create or upsert all four dimensions from ``rows``."""
-        return {
-            role: dims.load_dimension(self.gold, rows, spec) for role, spec in DIMENSIONS.items()
-        }
+        """Create or upsert all four dimensions from ``rows`` in one pass over them."""
+        specs = {spec.name: spec for spec in DIMENSIONS.values()}
+        stored = dims.load_dimensions(self.gold, rows, specs)
+        return {role: stored[spec.name] for role, spec in DIMENSIONS.items()}
 
     def overwrite_fact(self, silver_rows: DataFrame) -> DataFrame:
         current = {role: self.dimension(role) for role in DIMENSIONS}
