@@ -62,3 +62,24 @@ def test_period_slices_cover_the_range_once():
         "date_id > 'DT00001' AND date_id <= 'DT00002'",
         "date_id > 'DT00002' AND date_id <= 'DT00003'",
     ]
+
+
+def test_real_date_rule_matches_the_python_calendar_on_a_grid(spark):
+    import datetime as dt
+
+    years = [-1, 0, 1, 4, 100, 400, 1900, 2000, 2023, 2024, 9999, 10000]
+    grid = [(y, m, d) for y in years for m in range(-1, 15) for d in range(-1, 33)]
+
+    def real(y, m, d):
+        try:
+            dt.date(y, m, d)
+            return True
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame(grid, "y int, m int, d int")
+    got = {
+        (r.y, r.m, r.d): r.ok
+        for r in df.select("y", "m", "d", F.coalesce(is_real_date("y", "m", "d"), F.lit(False)).alias("ok")).collect()
+    }
+    assert got == {(y, m, d): real(y, m, d) for y, m, d in grid}
