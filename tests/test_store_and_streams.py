@@ -92,3 +92,25 @@ def test_late_rows_never_overwrite_newer_branch_names(spark):
     got = {r.branch_id: r.branch_name for r in streaming.upsert_branch_batch(after_first, late).collect()}
     assert got["B1"] == "New"
     assert got["B2"] == "Zed"
+
+
+def test_file_stream_loads_each_file_once_across_restarts(spark, tmp_path):
+    # made-up sales lines for the test
+    header = "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,BranchName,DealerName,Product_Name"
+    files = {
+        "a.csv": ['B1,D1,M-1,10,1,DT00002,1,1,2021,"North, East",Dee,Prod'],
+        "b.csv": ["B2,D2,M-2,20,2,DT00001,2,1,2021,South,,Prod", "B3,D3,M-3,30,3,DT00003,3,1,2021,West,Eve,Prod"],
+    }
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    bronze, checkpoint = str(tmp_path / "bronze"), str(tmp_path / "checkpoint")
+    for name in ("a.csv", "b.csv"):
+        (inbox / name).write_bytes(("\r\n".join([header, *files[name]]) + "\r\n").encode())
+        streaming.ingest_new_files(spark, str(inbox), bronze, checkpoint).awaitTermination()
+    streaming.ingest_new_files(spark, str(inbox), bronze, checkpoint).awaitTermination()
+    rows = sorted((r.file_name, r.branch_id, r.branch_name, r.dealer_name, r.date_id) for r in spark.read.parquet(bronze).collect())
+    assert rows == [
+        ("a.csv", "B1", "North, East", "Dee", "DT00002"),
+        ("b.csv", "B2", "South", None, "DT00001"),
+        ("b.csv", "B3", "West", "Eve", "DT00003"),
+    ]
