@@ -18,36 +18,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import model_category
 from salesmart.model import DimensionSpec
-from salesmart.operators.keys import assign_dense_keys
 from salesmart.operators.prefix import positions
-from salesmart.operators.survivor import latest_attribute
 from salesmart.session import materialize
 from salesmart.sources.store import TableStore
 
 
-def dimension_members(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """One row per distinct non-NULL business key with its surviving attribute."""
-    bk = spec.business_key
-    if spec.attribute is None:
-        return rows.where(F.col(bk).isNotNull()).select(bk).distinct()
-    if spec.derived:
-        return (
-            rows.where(F.col(bk).isNotNull())
-            .select(bk)
-            .distinct()
-            .withColumn(spec.attribute, model_category(bk))
-        )
-    return latest_attribute(rows, bk, spec.attribute)
-
-
-def build_dimension(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """First load: every member of ``rows`` keyed 1, 2, 3, ... in business-key order."""
-    members = dimension_members(rows, spec)
-    return assign_dense_keys(members, spec.business_key, spec.surrogate_key, 0).select(
-        *spec.columns
-    )
-
-
 def classify_members(members: DataFrame, current: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Incoming members with their existing key (NULL when new) and status 'existing' or 'new'."""
     bk, key = spec.business_key, spec.surrogate_key
@@ -56,34 +31,6 @@ def classify_members(members: DataFrame, current: DataFrame, spec: DimensionSpec
     )
 
 
-def upsert_dimension(current: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Type 1 upsert of the members of ``rows`` into ``current``; returns the whole new dimension.
-
-    Known members take the incoming attribute, even when NULL or unchanged,
-    and keep their key; the others stay as they are; new members are keyed
-    above the greatest current key.
-    """
-    bk, key = spec.business_key, spec.surrogate_key
-    members = dimension_members(rows, spec)
-    current = current.select(*spec.columns)
-    if spec.attribute is None:
-        kept = current
-    else:
-        attr = spec.attribute
-        incoming = members.select(
-            F.col(bk).alias("_in_key"), F.col(attr).alias("_in_attr"), F.lit(True).alias("_seen")
-        )
-        kept = current.join(incoming, current[bk] == incoming["_in_key"], "left").select(
-            F.col(bk),
-            F.when(F.col("_seen"), F.col("_in_attr")).otherwise(F.col(attr)).alias(attr),
-            F.col(key),
-        )
-    greatest_key = F.coalesce(current.agg(F.max(key)).scalar(), F.lit(0))
-    new_members = members.join(current.select(bk), bk, "left_anti")
-    added = assign_dense_keys(new_members, bk, key, greatest_key).select(*spec.columns)
-    return kept.unionByName(added)
-
-
 def publish_dimension(store: TableStore, spec: DimensionSpec, dimension: DataFrame) -> DataFrame:
     """Commit a new version of the dimension table and return it as stored."""
     store.write(spec.name, dimension.select(*spec.columns))
@@ -127,25 +74,26 @@ def stacked_members(rows: DataFrame, specs: dict[str, DimensionSpec]) -> DataFra
     return members
 
 
-def load_dimensions(
-    store: TableStore, rows: DataFrame, specs: dict[str, DimensionSpec]
+def key_members(
+    members: DataFrame,
+    currents: dict[str, DataFrame | None],
+    specs: dict[str, DimensionSpec],
 ) -> dict[str, DataFrame]:
-    """Create or upsert several dimensions from ``rows`` and return them as stored.
+    """The new version of each dimension after a Type 1 upsert of ``members``.
 
-    One pass over the rows finds every dimension's members, and one
-    distributed prefix count numbers the new members of all dimensions at
-    once (each above its own dimension's greatest key).  Stored tables are
-    found on storage, also after a new session, so an existing dimension is
-    never renumbered.
+    ``members`` holds (_dim, _key, _attr) rows, as :func:`stacked_members`
+    returns them.  Known members take the incoming attribute, even when NULL
+    or unchanged, and keep their key; other stored rows stay as they are; new
+    members of every dimension are numbered by one distributed prefix count,
+    above their own dimension's greatest key (0 when it has none).
     """
-    members = materialize(stacked_members(rows, specs))
     kept: dict[str, DataFrame | None] = {}
     starts = {}
     fresh = []
     for spec in specs.values():
         bk, key, attr = spec.business_key, spec.surrogate_key, spec.attribute
         mine = members.where(F.col("_dim") == spec.name)
-        current = store.read(spec.name)
+        current = currents.get(spec.name)
         if current is None:
             kept[spec.name] = None
             starts[spec.name] = F.lit(0).cast("long")
@@ -168,7 +116,7 @@ def load_dimensions(
     numbered = positions(
         reduce(DataFrame.unionByName, fresh), [F.col("_key")], "_position", partition_by=["_dim"]
     )
-    published = {}
+    tables = {}
     for spec in specs.values():
         bk, key, attr = spec.business_key, spec.surrogate_key, spec.attribute
         added = numbered.where(F.col("_dim") == spec.name).select(
@@ -176,9 +124,44 @@ def load_dimensions(
             *([F.col("_attr").alias(attr)] if attr else []),
             (starts[spec.name] + F.col("_position") + 1).cast("long").alias(key),
         )
-        table = added if kept[spec.name] is None else kept[spec.name].unionByName(added)
-        published[spec.name] = publish_dimension(store, spec, table)
-    return published
+        tables[spec.name] = added if kept[spec.name] is None else kept[spec.name].unionByName(added)
+    return tables
+
+
+def dimension_members(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One row per distinct non-NULL business key with its surviving attribute."""
+    members = stacked_members(rows, {spec.name: spec})
+    attrs = [F.col("_attr").alias(spec.attribute)] if spec.attribute else []
+    return members.select(F.col("_key").alias(spec.business_key), *attrs)
+
+
+def build_dimension(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """First load: every member of ``rows`` keyed 1, 2, 3, ... in business-key order."""
+    specs = {spec.name: spec}
+    members = materialize(stacked_members(rows, specs))
+    return key_members(members, {spec.name: None}, specs)[spec.name].select(*spec.columns)
+
+
+def upsert_dimension(current: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Type 1 upsert of the members of ``rows`` into ``current``; returns the whole new dimension."""
+    specs = {spec.name: spec}
+    members = materialize(stacked_members(rows, specs))
+    return key_members(members, {spec.name: current}, specs)[spec.name].select(*spec.columns)
+
+
+def load_dimensions(
+    store: TableStore, rows: DataFrame, specs: dict[str, DimensionSpec]
+) -> dict[str, DataFrame]:
+    """Create or upsert several dimensions from ``rows`` and return them as stored.
+
+    One pass over the rows finds every dimension's members and one prefix
+    count numbers the new ones.  Stored tables are found on storage, also
+    after a new session, so an existing dimension is never renumbered.
+    """
+    members = materialize(stacked_members(rows, specs))
+    currents = {name: store.read(name) for name in specs}
+    tables = key_members(members, currents, specs)
+    return {name: publish_dimension(store, spec, tables[name]) for name, spec in specs.items()}
 
 
 def load_dimension(store: TableStore, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
