@@ -40,28 +40,30 @@ def publish_dimension(store: TableStore, spec: DimensionSpec, dimension: DataFra
 def stacked_members(rows: DataFrame, specs: dict[str, DimensionSpec]) -> DataFrame:
     """Members of several dimensions from one pass over ``rows``: (_dim, _key, _attr).
 
-    Each row is exploded into one entry per dimension and every member's
-    survivor (greatest period, then greatest attribute, NULL lowest) is taken
-    by one partial aggregate, so the rows are read once for all dimensions.
-    Derived attributes are computed from the key afterwards.
+    Each row is exploded into one entry per dimension.  Only dimensions whose
+    attribute comes from the latest row carry the period and the attribute;
+    the others collapse to one entry per key.  A hash-based distinct drops
+    repeated entries on the map side, and the survivor of each member
+    (greatest period, then greatest attribute, NULL lowest) is then taken
+    over what is left.  Derived attributes are computed from the key.
     """
-    entries = [
-        F.struct(
+
+    def entry(spec: DimensionSpec) -> F.Column:
+        carries = spec.attribute is not None and not spec.derived
+        return F.struct(
             F.lit(spec.name).alias("_dim"),
             F.col(spec.business_key).cast("string").alias("_key"),
-            F.col("date_id").alias("_order"),
-            (
-                F.col(spec.attribute).cast("string")
-                if spec.attribute and not spec.derived
-                else F.lit(None).cast("string")
-            ).alias("_attr"),
+            (F.col("date_id") if carries else F.lit(None).cast("string")).alias("_order"),
+            (F.col(spec.attribute).cast("string") if carries else F.lit(None).cast("string")).alias(
+                "_attr"
+            ),
         )
-        for spec in specs.values()
-    ]
+
     members = (
-        rows.select(F.explode(F.array(*entries)).alias("_e"))
+        rows.select(F.explode(F.array(*[entry(spec) for spec in specs.values()])).alias("_e"))
         .select("_e.*")
         .where(F.col("_key").isNotNull())
+        .distinct()
         .groupBy("_dim", "_key")
         .agg(F.max(F.struct("_order", "_attr")).alias("_latest"))
         .select("_dim", "_key", F.col("_latest._attr").alias("_attr"))
