@@ -162,6 +162,56 @@ class Warehouse:
         else:
             self.overwrite_fact(current_silver)
 
+    def _tagged(self, store: TableStore, kind: str) -> DataFrame | None:
+        """The per-batch tables of ``kind`` for current bronze versions, tagged with their batch."""
+        paths = []
+        for batch, version, location in self._bronze_batches():
+            if kind == "bronze":
+                paths.append(location)
+                continue
+            current = store.current_location(f"{kind}/{batch}/from=v{version:06d}")
+            if current is not None:
+                paths.append(current)
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths).withColumn(
+            "batch_after", F.regexp_extract(F.col("_metadata.file_path"), r"batch_after=([^/]+)/", 1)
+        )
+
+    def batch_reconciliation(self) -> DataFrame:
+        """Per bronze batch: rows, revenue and units of bronze against the fact rows resolved from it.
+
+        Only per-batch warehouses keep the fact by batch.  All batches are
+        read in one job and grouped by the batch folder of each file.
+        """
+        if not self.per_batch:
+            raise ValueError("batch reconciliation needs a per-batch warehouse")
+        bronze = self._tagged(self.raw, "bronze")
+        fact = self._tagged(self.gold, "fact_batches")
+        if bronze is None or fact is None:
+            raise ValueError("no loaded batches to reconcile")
+        b = bronze.groupBy("batch_after").agg(
+            F.count(F.lit(1)).alias("bronze_rows"),
+            F.sum("revenue").cast("long").alias("bronze_revenue"),
+            F.sum("units_sold").cast("long").alias("bronze_units"),
+        )
+        f = fact.groupBy("batch_after").agg(
+            F.count(F.lit(1)).alias("fact_rows"),
+            F.sum("revenue").cast("long").alias("fact_revenue"),
+            F.sum("units_sold").cast("long").alias("fact_units"),
+            facts.fact_rows_with_null_keys(fact).alias("null_key_rows"),
+        )
+        return b.join(f, "batch_after", "full_outer").select(
+            "batch_after",
+            "bronze_rows",
+            "fact_rows",
+            "bronze_revenue",
+            "fact_revenue",
+            "bronze_units",
+            "fact_units",
+            "null_key_rows",
+        )
+
     def counts(self, with_bronze: bool = True) -> DataFrame:
         tables: dict[str, DataFrame] = {}
         if with_bronze:
