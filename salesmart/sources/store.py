@@ -14,6 +14,7 @@ later run never mistakes an existing table for a first load.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,19 +103,31 @@ class TableStore:
             self._register(name, current)
         return self.spark.read.parquet(current)
 
-    def read_all(self, prefix: str) -> DataFrame | None:
-        """Union of the newest committed version of every table below ``prefix``."""
+    def read_all(self, prefix: str, schema=None) -> DataFrame | None:
+        """Union of the newest committed version of every table below ``prefix``.
+
+        Give ``schema`` when the tables are partitioned by text columns, so
+        that folder values are not read as numbers; partitioned tables are
+        read one by one and united, since Spark discovers partitions below a
+        single base folder only.
+        """
         paths = [p for p in (self.current_location(c) for c in self.children(prefix)) if p]
         if not paths:
             return None
-        return self.spark.read.parquet(*paths)
+        if schema is None:
+            return self.spark.read.parquet(*paths)
+        parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        return reduce(DataFrame.unionByName, parts)
 
-    def write(self, name: str, df: DataFrame) -> str:
+    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         """Commit ``df`` as the next version of ``name`` and return its location."""
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         target = f"{self.location(name)}/v{nxt:06d}"
-        df.write.mode("errorifexists").parquet(target)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         self._register(name, target)
         return target
 

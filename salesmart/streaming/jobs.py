@@ -19,15 +19,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.columns import sale_date
 from salesmart.functions.rules import failed_rules, passes_rules
-from salesmart.model import LANDING_COLUMNS
+from salesmart.model import LANDING_COLUMNS, LANDING_SCHEMA
 from salesmart.operators.keys import assign_dense_keys
 from salesmart.operators.merge import merge_replace
 from salesmart.plans.sales import trim_text
-from salesmart.sources.landing import CSV_OPTIONS, CSV_TEXT_SCHEMA, typed_landing_rows
+from salesmart.sources.landing import CSV_OPTIONS, CSV_TEXT_SCHEMA, split_by_header
 from salesmart.sources.store import TableStore
 
 CONTENT_COLUMNS = [
@@ -75,22 +76,49 @@ def ingest_new_files(
 ) -> StreamingQuery:
     """Load each newly arrived CSV file once into its own folder of a streaming bronze.
 
-    The fixed schema carries the original header names and Spark checks each
-    file's header against it.  Rows are kept whatever their period, so rows a
-    mark-based load skips as late are loaded here, and a resent file is a new
-    file.  ``bronze_dir`` must be used by no batch job: once the file sink
-    writes its metadata log there, readers ignore files written by others.
+    Files are read whole as text with a fixed schema.  In each micro-batch a
+    file is accepted only when it holds the expected header line, so a file
+    with another header is refused (its name is recorded) instead of
+    stopping the stream.  Rows are kept whatever their period, so rows a
+    mark-based load skips as late are loaded here, and a resent file is a
+    new file.  Each micro-batch commits one table named after its batch id,
+    with a folder per file; a replayed batch commits a newer version of the
+    same table.  ``bronze_dir`` must be used by no batch job.
     """
     stream = (
         spark.readStream.schema(CSV_TEXT_SCHEMA)
-        .options(header="true", enforceSchema="false", **CSV_OPTIONS)
+        .options(header="false", **CSV_OPTIONS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(source_dir)
         .withColumn("file_name", F.col("_metadata.file_name"))
     )
-    rows = typed_landing_rows(stream).select(*LANDING_COLUMNS, "file_name")
-    writer = rows.writeStream.format("parquet").partitionBy("file_name").option("path", bronze_dir)
-    return _run(writer, checkpoint, available_now)
+    store = TableStore(spark, bronze_dir)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        read = split_by_header(batch)
+        rows = read.rows.select(*LANDING_COLUMNS, "file_name")
+        if rows.limit(1).collect():
+            store.write(f"files/batch_{batch_id:010d}", rows, partition_by=("file_name",))
+        store.write(f"refused/batch_{batch_id:010d}", read.refused_files)
+
+    return _run(stream.writeStream.foreachBatch(land), checkpoint, available_now)
+
+
+def read_ingested(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Rows loaded by :func:`ingest_new_files` so far."""
+    schema = T.StructType(LANDING_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
+    rows = TableStore(spark, bronze_dir).read_all("files", schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select(*LANDING_COLUMNS, "file_name")
+
+
+def refused_files(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Names of arrived files that :func:`ingest_new_files` refused for their header."""
+    names = TableStore(spark, bronze_dir).read_all("refused")
+    if names is None:
+        return spark.createDataFrame([], "file_name string")
+    return names
 
 
 # --- running aggregates ------------------------------------------------------

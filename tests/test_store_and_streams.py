@@ -107,8 +107,15 @@ def test_file_stream_loads_each_file_once_across_restarts(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (inbox / name).write_bytes(("\r\n".join([header, *files[name]]) + "\r\n").encode())
         streaming.ingest_new_files(spark, str(inbox), bronze, checkpoint).awaitTermination()
+    bad_header = header.replace("Units_Sold", "Units")
+    (inbox / "c.csv").write_bytes(("\r\n".join([bad_header, files["a.csv"][0]]) + "\r\n").encode())
     streaming.ingest_new_files(spark, str(inbox), bronze, checkpoint).awaitTermination()
-    rows = sorted((r.file_name, r.branch_id, r.branch_name, r.dealer_name, r.date_id) for r in spark.read.parquet(bronze).collect())
+    streaming.ingest_new_files(spark, str(inbox), bronze, checkpoint).awaitTermination()
+    assert [r.file_name for r in streaming.refused_files(spark, bronze).collect()] == ["c.csv"]
+    rows = sorted(
+        (r.file_name, r.branch_id, r.branch_name, r.dealer_name, r.date_id)
+        for r in streaming.read_ingested(spark, bronze).collect()
+    )
     assert rows == [
         ("a.csv", "B1", "North, East", "Dee", "DT00002"),
         ("b.csv", "B2", "South", None, "DT00001"),
