@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.session import materialize
+
 
 def heavy_hitters(
     df: DataFrame,
@@ -43,21 +45,27 @@ def heavy_hitters(
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
             batch = batch.dropna(subset=[item, weight])
             if batch.empty:
                 continue
+            seen += int(batch[weight].sum())
             part = batch.groupby(item, sort=False)[weight].sum().astype("int64")
             counters = misra_gries(counters.add(part, fill_value=0).astype("int64"))
         yield pd.DataFrame({item: counters.index, "_w": counters.to_numpy(dtype="int64")})
+        # The task's total weight, as a row without an item.
+        yield pd.DataFrame({item: pd.Series([None], dtype=object), "_w": [seen]})
 
-    summaries = df.select(item, F.col(weight).cast("long").alias(weight)).mapInPandas(
-        summarize, schema
+    # One pass over the rows; the summaries are small and are read twice.
+    summaries = materialize(
+        df.select(item, F.col(weight).cast("long").alias(weight)).mapInPandas(summarize, schema)
     )
-    total = df.agg(F.sum(weight)).scalar()
+    total = summaries.where(F.col(item).isNull()).agg(F.sum("_w")).scalar()
     threshold = total * F.lit(support) - total / F.lit(capacity + 1)
     return (
-        summaries.groupBy(item)
+        summaries.where(F.col(item).isNotNull())
+        .groupBy(item)
         .agg(F.sum("_w").alias(estimate_column))
         .where(F.col(estimate_column) >= threshold)
     )
