@@ -19,6 +19,7 @@ from salesmart.functions.columns import sale_date, trim_spaces
 from salesmart.model import DIMENSIONS
 from salesmart.operators.prefix import prefix_aggregate
 from salesmart.plans.incremental import increment_above_mark, stored_mark
+from salesmart.session import materialize
 from salesmart.sources.tables import read_table
 
 
@@ -31,12 +32,10 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def branch_row_share(raw: DataFrame) -> DataFrame:
     """Rows per branch id as stored (NULL is its own row) and their share of all rows."""
-    total = raw.agg(F.count(F.lit(1))).scalar()
-    return (
-        raw.groupBy("branch_id")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .withColumn("share", F.col("row_count").cast("double") / total.cast("double"))
-    )
+    # One pass over the rows; the per-branch counts are small and give the total.
+    counts = materialize(raw.groupBy("branch_id").agg(F.count(F.lit(1)).alias("row_count")))
+    total = counts.agg(F.sum("row_count")).scalar()
+    return counts.withColumn("share", F.col("row_count").cast("double") / total.cast("double"))
 
 
 def branch_row_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,14 +133,15 @@ FROM d GROUP BY date_id
 
 
 def relanded_rows_by_file(raw: DataFrame) -> DataFrame:
-    """Files with a line stored more than once, and the number of surplus rows."""
-    rows = raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
-    lines = (
-        raw.select("file_name", "line_no").distinct()
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("distinct_lines"))
-    )
+    """Files with a line stored more than once, and the number of surplus rows.
+
+    One pass: rows are counted per file line, then per file.
+    """
     return (
-        rows.join(lines, "file_name")
+        raw.groupBy("file_name", "line_no")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("file_name")
+        .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_lines"))
         .where(F.col("row_count") > F.col("distinct_lines"))
         .withColumn("surplus_rows", F.col("row_count") - F.col("distinct_lines"))
     )
@@ -168,17 +168,18 @@ def file_row_reconciliation(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     listed = manifest.groupBy("file_name").agg(
         F.max(F.struct("arrived_at", "file_id", "declared_rows")).alias("_entry")
     ).select("file_name", F.col("_entry.declared_rows").alias("declared_rows"), F.lit(True).alias("_listed"))
-    rows = raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows"))
-    lines = (
-        raw.select("file_name", "line_no").distinct()
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("landed_rows"))
-    )
-    landings = (
-        raw.select("file_name", "landed_at").distinct()
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("landings"))
-    )
-    landed = rows.join(lines, "file_name").join(landings, "file_name").withColumn(
-        "_landed", F.lit(True)
+    # One pass: rows are first counted per (file, line, landing), which
+    # combines on the map side; files are then summarised from that.
+    landed = (
+        raw.groupBy("file_name", "line_no", "landed_at")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("file_name")
+        .agg(
+            F.sum("_copies").alias("_rows"),
+            F.countDistinct("line_no").alias("landed_rows"),
+            F.countDistinct("landed_at").alias("landings"),
+        )
+        .withColumn("_landed", F.lit(True))
     )
     both = listed.join(landed, "file_name", "full_outer")
     landed_rows = F.coalesce("landed_rows", F.lit(0)).cast("long")
