@@ -393,22 +393,29 @@ def renamed_members(raw: DataFrame, business_key: str, name: str) -> DataFrame:
             & (F.col("_name") != "")
         )
     )
-    name_counts = (
-        rows.select(business_key, F.lower("_name").alias("_lower")).distinct()
-        .groupBy(business_key).agg(F.count(F.lit(1)).alias("name_count"))
-        .where(F.col("name_count") > 1)
-    )
-    spans = rows.groupBy(business_key).agg(
+    # One pass: survivors and spans per (member, lower-cased name) combine on
+    # the map side, then roll up per member.
+    per_name = rows.groupBy(business_key, F.lower("_name").alias("_lower")).agg(
         F.max(F.struct("date_id", "_name")).alias("_latest"),
-        F.min("date_id").alias("first_date_id"),
-        F.max("date_id").alias("last_date_id"),
+        F.min("date_id").alias("_first"),
+        F.max("date_id").alias("_last"),
     )
-    return name_counts.join(spans, business_key).select(
-        business_key,
-        "name_count",
-        F.col("_latest._name").alias("latest_name"),
-        "first_date_id",
-        "last_date_id",
+    return (
+        per_name.groupBy(business_key)
+        .agg(
+            F.count(F.lit(1)).alias("name_count"),
+            F.max("_latest").alias("_latest"),
+            F.min("_first").alias("first_date_id"),
+            F.max("_last").alias("last_date_id"),
+        )
+        .where(F.col("name_count") > 1)
+        .select(
+            business_key,
+            "name_count",
+            F.col("_latest._name").alias("latest_name"),
+            "first_date_id",
+            "last_date_id",
+        )
     )
 
 
@@ -523,23 +530,51 @@ FROM dim_dealer WHERE dealer_id NOT IN (SELECT dealer_id FROM raw_sales WHERE de
 
 
 def unknown_members_in_increment(increment: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Per dimension: unknown business keys of the increment, rows carrying them, NULL-key rows."""
-    parts = []
-    for role in ("branch", "dealer", "model", "date"):
-        spec = DIMENSIONS[role]
-        bk = spec.business_key
-        known = dimensions[spec.name].select(bk).distinct().withColumn("_known", F.lit(True))
-        looked_up = increment.select(bk).join(known, bk, "left")
-        unknown = F.col(bk).isNotNull() & F.col("_known").isNull()
-        parts.append(
-            looked_up.agg(
-                F.lit(role).alias("dimension"),
-                F.countDistinct(F.when(unknown, F.col(bk))).alias("unknown_members"),
-                F.count_if(unknown).alias("affected_rows"),
-                F.count_if(F.col(bk).isNull()).alias("null_key_rows"),
+    """Per dimension: unknown business keys of the increment, rows carrying them, NULL-key rows.
+
+    One pass over the increment: each row is exploded into one entry per
+    dimension and looked up against the known keys of all dimensions at once.
+    """
+    roles = ("branch", "dealer", "model", "date")
+    entries = increment.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(role).alias("dimension"),
+                        F.col(DIMENSIONS[role].business_key).cast("string").alias("_key"),
+                    )
+                    for role in roles
+                ]
             )
+        ).alias("_e")
+    ).select("_e.*")
+    known = reduce(
+        DataFrame.unionByName,
+        [
+            dimensions[DIMENSIONS[role].name]
+            .select(F.lit(role).alias("dimension"), F.col(DIMENSIONS[role].business_key).alias("_key"))
+            .distinct()
+            for role in roles
+        ],
+    ).withColumn("_known", F.lit(True))
+    unknown = F.col("_key").isNotNull() & F.col("_known").isNull()
+    counted = (
+        entries.join(known, ["dimension", "_key"], "left")
+        .groupBy("dimension")
+        .agg(
+            F.countDistinct(F.when(unknown, F.col("_key"))).alias("unknown_members"),
+            F.count_if(unknown).alias("affected_rows"),
+            F.count_if(F.col("_key").isNull()).alias("null_key_rows"),
         )
-    return reduce(DataFrame.unionByName, parts)
+    )
+    every = increment.sparkSession.createDataFrame([(r,) for r in roles], "dimension string")
+    return every.join(counted, "dimension", "left").select(
+        "dimension",
+        F.coalesce("unknown_members", F.lit(0)).cast("long").alias("unknown_members"),
+        F.coalesce("affected_rows", F.lit(0)).cast("long").alias("affected_rows"),
+        F.coalesce("null_key_rows", F.lit(0)).cast("long").alias("null_key_rows"),
+    )
 
 
 def unknown_members_in_increment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
