@@ -201,7 +201,10 @@ def dedupe_content(
     """Emit each distinct line content once, dropping re-landed and resent copies.
 
     Seen contents live in the checkpointed de-duplication state; a content is
-    kept from the batch where it first arrives, i.e. its earliest landing.
+    kept from the micro-batch where it first arrives.  That is its earliest
+    landing when each micro-batch holds one landing (for a folder with one
+    file per landing, read with ``maxFilesPerTrigger`` 1), since the choice
+    among copies inside one micro-batch is not ordered.
     """
     firsts = stream.dropDuplicates(CONTENT_COLUMNS).select(*CONTENT_COLUMNS, "file_name", "landed_at")
     writer = firsts.writeStream.outputMode("append").format("parquet").option("path", output_dir)
