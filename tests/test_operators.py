@@ -124,3 +124,21 @@ def test_merge_refuses_repeated_source_keys(spark):
     source = spark.createDataFrame([(None, 1), (None, 2)], "a int, v int")
     with pytest.raises(DuplicateMergeKeyError):
         merge_replace(target, source, ["a"])
+
+
+def test_merge_matches_a_python_merge_on_random_rows(spark):
+    rng = random.Random(17)
+
+    def key():
+        return (rng.choice([None, 1, 2, 3]), rng.choice([None, "a", "b"]))
+
+    target = [(*key(), rng.randint(0, 9)) for _ in range(60)]
+    source_keys = list({key() for _ in range(20)})
+    source = [(*k, 100 + i) for i, k in enumerate(source_keys)]
+    by_key = {(a, b): v for a, b, v in source}
+    expected = [(a, b, by_key.get((a, b), v)) for a, b, v in target]
+    target_keys = {(a, b) for a, b, _ in target}
+    expected += [(a, b, v) for a, b, v in source if (a, b) not in target_keys]
+    schema = "a int, b string, v int"
+    got = merge_replace(spark.createDataFrame(target, schema), spark.createDataFrame(source, schema), ["a", "b"])
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
