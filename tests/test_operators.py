@@ -142,3 +142,29 @@ def test_merge_matches_a_python_merge_on_random_rows(spark):
     schema = "a int, b string, v int"
     got = merge_replace(spark.createDataFrame(target, schema), spark.createDataFrame(source, schema), ["a", "b"])
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_resent_file_detection_on_built_files(spark):
+    from salesmart.plans.audits import resent_file_duplicates
+
+    # made-up landed lines for the test
+    schema = ("file_name string, line_no int, branch_id string, dealer_id string, model_id string, "
+              "revenue long, units_sold int, date_id string, day int, month int, year int, "
+              "branch_name string, dealer_name string, product_name string, landed_at timestamp")
+
+    def lines(name, at, content):
+        import datetime as dt
+        return [(name, n, b, "D", "M-1", r, 1, "DT00001", 1, 1, 2021, None, "Dee", "P", dt.datetime(2021, 1, at))
+                for n, b, r in content]
+
+    base = [(2, "B1", 10), (3, None, 20)]
+    rows = (
+        lines("orig.csv", 1, base)
+        + lines("orig.csv", 1, base[:1])              # re-landed copy of a line
+        + lines("orig_resend.csv", 5, base)           # same content, later
+        + lines("twin.csv", 1, base)                  # same content, same arrival
+        + lines("part.csv", 6, base[:1])              # only part of the content
+        + lines("other.csv", 7, [(2, "B1", 11), (3, None, 20)])
+    )
+    got = sorted(tuple(r) for r in resent_file_duplicates(spark.createDataFrame(rows, schema)).collect())
+    assert got == [("orig_resend.csv", "orig.csv", 2)]
