@@ -168,3 +168,28 @@ def test_resent_file_detection_on_built_files(spark):
     )
     got = sorted(tuple(r) for r in resent_file_duplicates(spark.createDataFrame(rows, schema)).collect())
     assert got == [("orig_resend.csv", "orig.csv", 2)]
+
+
+def test_late_rows_on_built_landings(spark):
+    import datetime as dt
+
+    from salesmart.plans.audits import late_arriving_rows
+
+    def at(day):
+        return dt.datetime(2021, 1, day)
+
+    # made-up landings for the test: f2 brings a period below one already landed,
+    # f3 resends f1 later, and a row without a period is never late.
+    rows = [
+        ("f1", 2, at(1), "DT00005"), ("f1", 3, at(1), "DT00006"),
+        ("f2", 2, at(2), "DT00004"), ("f2", 3, at(2), "DT00007"), ("f2", 4, at(2), None),
+        ("f3", 2, at(3), "DT00005"), ("f3", 3, at(3), "DT00006"),
+        ("f1", 2, at(1), "DT00005"),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, landed_at timestamp, date_id string")
+    got = sorted((r.file_name, r.line_no, r.date_id, r.prior_max) for r in late_arriving_rows(df).collect())
+    assert got == [
+        ("f2", 2, "DT00004", "DT00006"),
+        ("f3", 2, "DT00005", "DT00007"),
+        ("f3", 3, "DT00006", "DT00007"),
+    ]
