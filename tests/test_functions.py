@@ -83,3 +83,16 @@ def test_real_date_rule_matches_the_python_calendar_on_a_grid(spark):
         for r in df.select("y", "m", "d", F.coalesce(is_real_date("y", "m", "d"), F.lit(False)).alias("ok")).collect()
     }
     assert got == {(y, m, d): real(y, m, d) for y, m, d in grid}
+
+
+def test_branch_name_history_trims_and_keeps_case(spark):
+    from salesmart.plans.audits import branch_name_history
+
+    # made-up branch names for the test
+    rows = [
+        (" B1", "North ", "DT00002"), ("B1", "North", "DT00001"), ("B1", "NORTH", "DT00003"),
+        ("B1", None, "DT00004"), ("B1", "North", None), ("", "Empty", "DT00001"), (None, "X", "DT00001"),
+    ]
+    df = spark.createDataFrame(rows, "branch_id string, branch_name string, date_id string")
+    got = sorted(tuple(r) for r in branch_name_history(df).collect())
+    assert got == [("B1", "NORTH", "DT00003", "DT00003", 1), ("B1", "North", "DT00001", "DT00002", 2)]
