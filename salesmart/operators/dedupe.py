@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def one_row_per_line(df: DataFrame, line_key: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+LINE_KEY = ("file_name", "line_no")
+
+
+def one_row_per_line(df: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataFrame:
     """Keep one row per landed file line.
 
     Rows that share a file name and line number are copies of one landing, so

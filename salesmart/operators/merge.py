@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import materialize
+
 
 class DuplicateMergeKeyError(ValueError):
     """The merge source holds a key combination more than once."""
@@ -33,30 +35,18 @@ def merge_replace(
 
     Each target row whose keys match a source row takes that row's other
     columns; other target rows stay as they are, repeats included; source rows
-    matching no target row are appended.  Source keys must be unique.
+    matching no target row are appended.  Source keys must be unique.  The
+    source is computed once and stored, then both sides meet in one join.
     """
+    source = materialize(source.select(*target.columns))
     if check_source:
         assert_unique_keys(source, keys)
-    columns = target.columns
-    values = [c for c in columns if c not in keys]
-    src = source.select(
-        *[F.col(k).alias(f"_src_{k}") for k in keys],
-        *[F.col(v).alias(f"_src_{v}") for v in values],
-        F.lit(True).alias("_matched"),
-    )
+    incoming = source.select(*[F.col(c).alias(f"_src_{c}") for c in target.columns], F.lit(True).alias("_matched"))
 
-    def eq(left, right):
+    def same(key: str):
+        left, right = target[key], incoming[f"_src_{key}"]
         return left.eqNullSafe(right) if null_safe else left == right
 
-    cond = [eq(target[k], src[f"_src_{k}"]) for k in keys]
-    updated = target.join(src, cond, "left").select(
-        *[
-            F.col(k) if k in keys else
-            F.when(F.col("_matched"), F.col(f"_src_{k}")).otherwise(F.col(k)).alias(k)
-            for k in columns
-        ]
+    return target.join(incoming, [same(k) for k in keys], "full_outer").select(
+        *[F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) for c in target.columns]
     )
-    tgt_keys = target.select(*[F.col(k).alias(f"_tgt_{k}") for k in keys])
-    anti = [eq(source[k], tgt_keys[f"_tgt_{k}"]) for k in keys]
-    inserted = source.join(tgt_keys, anti, "left_anti").select(*columns)
-    return updated.unionByName(inserted)

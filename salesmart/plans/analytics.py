@@ -21,8 +21,8 @@ from salesmart.session import materialize
 from salesmart.sources.tables import read_table
 
 
-def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_sales(read_table(spark, tables_dir, "raw_sales"))
+def _sales(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return valid_sales(read_table(spark, tables_dir, "raw_sales"), *columns)
 
 
 # --- volumes -----------------------------------------------------------------
@@ -43,7 +43,7 @@ def average_deal_by_branch_year(sales: DataFrame) -> DataFrame:
 
 
 def average_deal_by_branch_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return average_deal_by_branch_year(_sales(spark, tables_dir))
+    return average_deal_by_branch_year(_sales(spark, tables_dir, "branch_id", "revenue", "units_sold", "year"))
 
 
 AVERAGE_DEAL_BY_BRANCH_YEAR_SQL = VALID_SALES_CTE + """
@@ -65,7 +65,7 @@ def revenue_by_branch_month(sales: DataFrame) -> DataFrame:
 
 
 def revenue_by_branch_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue_by_branch_month(_sales(spark, tables_dir))
+    return revenue_by_branch_month(_sales(spark, tables_dir, "branch_id", "revenue", "units_sold", "month", "year"))
 
 
 REVENUE_BY_BRANCH_MONTH_SQL = VALID_SALES_CTE + """
@@ -88,7 +88,7 @@ def units_by_category_year(sales: DataFrame) -> DataFrame:
 
 
 def units_by_category_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return units_by_category_year(_sales(spark, tables_dir))
+    return units_by_category_year(_sales(spark, tables_dir, "model_id", "revenue", "units_sold", "year"))
 
 
 UNITS_BY_CATEGORY_YEAR_SQL = VALID_SALES_CTE + """
@@ -111,7 +111,7 @@ def units_by_calendar_month(sales: DataFrame) -> DataFrame:
 
 
 def units_by_calendar_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return units_by_calendar_month(_sales(spark, tables_dir))
+    return units_by_calendar_month(_sales(spark, tables_dir, "units_sold", "month", "year"))
 
 
 UNITS_BY_CALENDAR_MONTH_SQL = VALID_SALES_CTE + """
@@ -141,7 +141,7 @@ def revenue_by_dealer_year(sales: DataFrame) -> DataFrame:
 
 
 def revenue_by_dealer_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue_by_dealer_year(_sales(spark, tables_dir))
+    return revenue_by_dealer_year(_sales(spark, tables_dir, "branch_id", "dealer_id", "revenue", "units_sold", "year"))
 
 
 REVENUE_BY_DEALER_YEAR_SQL = VALID_SALES_CTE + """
@@ -162,7 +162,7 @@ def distinct_dealers_per_branch_year(sales: DataFrame) -> DataFrame:
 
 
 def distinct_dealers_per_branch_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_dealers_per_branch_year(_sales(spark, tables_dir))
+    return distinct_dealers_per_branch_year(_sales(spark, tables_dir, "branch_id", "dealer_id", "year"))
 
 
 DISTINCT_DEALERS_PER_BRANCH_YEAR_SQL = VALID_SALES_CTE + """
@@ -184,7 +184,7 @@ def approx_distinct_dealers_by_branch_year(sales: DataFrame, rsd: float = 0.01)
 
 
 def approx_distinct_dealers_by_branch_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_dealers_by_branch_year(_sales(spark, tables_dir))
+    return approx_distinct_dealers_by_branch_year(_sales(spark, tables_dir, "branch_id", "dealer_id", "year"))
 
 
 # --- mixes and shares --------------------------------------------------------
@@ -206,7 +206,7 @@ def category_share_by_branch(sales: DataFrame) -> DataFrame:
 
 
 def category_share_by_branch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return category_share_by_branch(_sales(spark, tables_dir))
+    return category_share_by_branch(_sales(spark, tables_dir, "branch_id", "model_id", "units_sold"))
 
 
 CATEGORY_SHARE_BY_BRANCH_SQL = VALID_SALES_CTE + """
@@ -235,7 +235,7 @@ def dealer_share_within_branch(sales: DataFrame) -> DataFrame:
 
 
 def dealer_share_within_branch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dealer_share_within_branch(_sales(spark, tables_dir))
+    return dealer_share_within_branch(_sales(spark, tables_dir, "branch_id", "dealer_id", "revenue"))
 
 
 DEALER_SHARE_WITHIN_BRANCH_SQL = VALID_SALES_CTE + """
@@ -281,7 +281,7 @@ def branch_revenue_rank(sales: DataFrame) -> DataFrame:
 
 
 def branch_revenue_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return branch_revenue_rank(_sales(spark, tables_dir))
+    return branch_revenue_rank(_sales(spark, tables_dir, "branch_id", "revenue", "year"))
 
 
 BRANCH_REVENUE_RANK_SQL = VALID_SALES_CTE + """
@@ -304,7 +304,7 @@ def top_branches_per_year(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_branches_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_branches_per_year(_sales(spark, tables_dir))
+    return top_branches_per_year(_sales(spark, tables_dir, "branch_id", "units_sold", "year"))
 
 
 TOP_BRANCHES_PER_YEAR_SQL = VALID_SALES_CTE + """
@@ -329,7 +329,7 @@ def top_models_per_category(sales: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_models_per_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_models_per_category(_sales(spark, tables_dir))
+    return top_models_per_category(_sales(spark, tables_dir, "model_id", "revenue"))
 
 
 TOP_MODELS_PER_CATEGORY_SQL = VALID_SALES_CTE + """
@@ -365,7 +365,7 @@ def branch_yoy_growth(sales: DataFrame) -> DataFrame:
 
 
 def branch_yoy_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return branch_yoy_growth(_sales(spark, tables_dir))
+    return branch_yoy_growth(_sales(spark, tables_dir, "branch_id", "revenue", "year"))
 
 
 BRANCH_YOY_GROWTH_SQL = VALID_SALES_CTE + """
@@ -396,7 +396,7 @@ def running_units_by_branch(sales: DataFrame) -> DataFrame:
 
 
 def running_units_by_branch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return running_units_by_branch(_sales(spark, tables_dir))
+    return running_units_by_branch(_sales(spark, tables_dir, "branch_id", "units_sold", "date_id"))
 
 
 RUNNING_UNITS_BY_BRANCH_SQL = VALID_SALES_CTE + """
@@ -426,7 +426,7 @@ def trailing_revenue_by_category(sales: DataFrame) -> DataFrame:
 
 
 def trailing_revenue_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trailing_revenue_by_category(_sales(spark, tables_dir))
+    return trailing_revenue_by_category(_sales(spark, tables_dir, "model_id", "revenue", "month", "year"))
 
 
 TRAILING_REVENUE_BY_CATEGORY_SQL = VALID_SALES_CTE + """
@@ -463,7 +463,7 @@ def sales_rollup_year_month_branch(sales: DataFrame) -> DataFrame:
 
 
 def sales_rollup_year_month_branch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_rollup_year_month_branch(_sales(spark, tables_dir))
+    return sales_rollup_year_month_branch(_sales(spark, tables_dir, "branch_id", "revenue", "units_sold", "month", "year"))
 
 
 SALES_ROLLUP_YEAR_MONTH_BRANCH_SQL = VALID_SALES_CTE + """
@@ -474,27 +474,34 @@ FROM sales GROUP BY ROLLUP (year, month, branch_id)
 """
 
 
-def category_year_pivot(sales: DataFrame) -> DataFrame:
-    """Units with one row per year and one column per model category.
+def category_year_pivot(sales: DataFrame, categories: list[str]) -> DataFrame:
+    """Units with one row per year, one column per category asked for, and one for all others.
 
-    Categories become columns, so their distinct values are gathered first;
-    their number is bounded by the model catalogue, not by sales volume.
+    Columns are named ``units_<category>``.  A name that only differs in case
+    from an earlier one gets its place in the list as a suffix, because Spark
+    does not tell such columns apart.
     """
-    with_cat = sales.withColumn("model_category", model_category("model_id"))
-    categories = [
-        r[0]
-        for r in with_cat.select("model_category").distinct().orderBy("model_category").collect()
-    ]
+    names: list[str] = []
+    for place, category in enumerate(categories):
+        name = f"units_{category}"
+        taken = name.lower() in {n.lower() for n in names}
+        names.append(f"{name}_{place}" if taken else name)
+    category = model_category("model_id")
+    units = lambda rows, name: F.sum(F.when(rows, F.col("units_sold"))).cast("long").alias(name)
     return (
-        with_cat.groupBy("year")
-        .pivot("model_category", categories)
-        .agg(F.sum("units_sold").cast("long"))
+        sales.groupBy("year")
+        .agg(*[units(category == c, n) for c, n in zip(categories, names)], units(~category.isin(categories), "units_other"))
         .orderBy("year")
     )
 
 
 def category_year_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return category_year_pivot(_sales(spark, tables_dir))
+    """The pivot over the categories of the model dimension with the most models, ten at most."""
+    known = read_table(spark, tables_dir, "dim_model").groupBy("model_category").count()
+    largest = known.orderBy(F.desc("count"), "model_category").limit(10).collect()
+    return category_year_pivot(
+        _sales(spark, tables_dir, "model_id", "units_sold", "year"), sorted(r.model_category for r in largest)
+    )
 
 
 # --- dealer activity ---------------------------------------------------------
@@ -521,7 +528,7 @@ def dealer_first_last_sale(sales: DataFrame) -> DataFrame:
 
 
 def dealer_first_last_sale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dealer_first_last_sale(_sales(spark, tables_dir))
+    return dealer_first_last_sale(_sales(spark, tables_dir, "branch_id", "dealer_id", "date_id", "day", "month", "year"))
 
 
 DEALER_FIRST_LAST_SALE_SQL = VALID_SALES_CTE + """
@@ -553,7 +560,7 @@ def new_dealers_per_year(sales: DataFrame) -> DataFrame:
 
 
 def new_dealers_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return new_dealers_per_year(_sales(spark, tables_dir))
+    return new_dealers_per_year(_sales(spark, tables_dir, "dealer_id", "year"))
 
 
 NEW_DEALERS_PER_YEAR_SQL = VALID_SALES_CTE + """
@@ -594,7 +601,7 @@ def lapsed_dealers_per_year(sales: DataFrame) -> DataFrame:
 
 
 def lapsed_dealers_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lapsed_dealers_per_year(_sales(spark, tables_dir))
+    return lapsed_dealers_per_year(_sales(spark, tables_dir, "dealer_id", "year"))
 
 
 LAPSED_DEALERS_PER_YEAR_SQL = VALID_SALES_CTE + """
@@ -651,7 +658,7 @@ def median_rev_per_unit_by_category(sales: DataFrame) -> DataFrame:
 
 
 def median_rev_per_unit_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return median_rev_per_unit_by_category(_sales(spark, tables_dir))
+    return median_rev_per_unit_by_category(_sales(spark, tables_dir, "model_id", "revenue", "units_sold"))
 
 
 MEDIAN_REV_PER_UNIT_BY_CATEGORY_SQL = VALID_SALES_CTE + """
@@ -686,7 +693,7 @@ def approx_rev_per_unit_quantiles(sales: DataFrame, accuracy: int = 10000) -> Da
 
 
 def approx_rev_per_unit_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_rev_per_unit_quantiles(_sales(spark, tables_dir))
+    return approx_rev_per_unit_quantiles(_sales(spark, tables_dir, "model_id", "revenue", "units_sold"))
 
 
 def rev_per_unit_outliers(sales: DataFrame, min_sales: int = 20, fence: float = 3.0) -> DataFrame:
@@ -735,7 +742,7 @@ def rev_per_unit_outliers(sales: DataFrame, min_sales: int = 20, fence: float =
 
 
 def rev_per_unit_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rev_per_unit_outliers(_sales(spark, tables_dir))
+    return rev_per_unit_outliers(_sales(spark, tables_dir, "model_id", "revenue", "units_sold"))
 
 
 REV_PER_UNIT_OUTLIERS_SQL = VALID_SALES_CTE + """
@@ -756,7 +763,7 @@ def approx_top_models_by_units(sales: DataFrame, support: float = 0.01) -> DataF
 
 
 def approx_top_models_by_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_top_models_by_units(_sales(spark, tables_dir))
+    return approx_top_models_by_units(_sales(spark, tables_dir, "model_id", "units_sold"))
 
 
 def dealer_churn_by_branch(sales: DataFrame) -> DataFrame:
@@ -793,7 +800,7 @@ def dealer_churn_by_branch(sales: DataFrame) -> DataFrame:
 
 
 def dealer_churn_by_branch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dealer_churn_by_branch(_sales(spark, tables_dir))
+    return dealer_churn_by_branch(_sales(spark, tables_dir, "branch_id", "dealer_id", "year"))
 
 
 DEALER_CHURN_BY_BRANCH_SQL = VALID_SALES_CTE + """

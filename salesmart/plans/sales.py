@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import trim_spaces
 from salesmart.functions.rules import passes_rules
 from salesmart.model import TEXT_COLUMNS
-from salesmart.operators.dedupe import one_row_per_line
+from salesmart.operators.dedupe import LINE_KEY, distinct_rows
 
 
 def trim_text(df: DataFrame) -> DataFrame:
@@ -22,13 +22,13 @@ def trim_text(df: DataFrame) -> DataFrame:
     return df.withColumns({c: trim_spaces(c) for c in TEXT_COLUMNS if c in df.columns})
 
 
-def valid_sales(raw: DataFrame, skip_rules: tuple[str, ...] = ()) -> DataFrame:
-    """One trimmed row per file line that passes every validation rule.
+def valid_sales(raw: DataFrame, *columns: str) -> DataFrame:
+    """One trimmed row per file line that passes every validation rule, with the columns asked for.
 
-    Copies of a line are identical, so filtering before de-duplication gives
-    the same rows and shrinks the shuffle.
+    Copies of a line are identical, so distinct rows with the line key are
+    distinct lines.  Only those columns are shuffled, and nothing is sorted.
     """
-    return one_row_per_line(trim_text(raw).where(passes_rules(skip_rules)))
+    return distinct_rows(trim_text(raw).where(passes_rules()), [*columns, *(c for c in LINE_KEY if c not in columns)])
 
 
 def share(part: str, whole: str) -> F.Column:

@@ -18,9 +18,12 @@ from salesmart.model import DIMENSIONS, SEED_MARK
 from salesmart.plans import dimensions as dims
 from salesmart.plans import facts, incremental, reports, silver
 from salesmart.session import fresh_name, fresh_run_dir
+from salesmart.sources.landing import land_files, read_landing
 from salesmart.sources.store import TableStore
 from salesmart.sources.tables import read_table
 
+_APPLIED = "state/applied_to_dimensions"
+
 
 class Warehouse:
     """One warehouse: bronze, silver and gold tables below ``root``.
@@ -37,6 +40,11 @@ class Warehouse:
     Derived tables are named after the bronze batch version they come from,
     so a batch that is committed again after a stop is derived again and the
     old derivation is no longer read.  Both modes give the same tables.
+
+    With ``clean``, silver holds only valid, trimmed rows without repeats, the
+    other rows go to a quarantine, and the dimensions and the fact are built
+    from what silver keeps.  A batch covers periods of its own, so rows repeat
+    within a batch only and both modes clean alike.
     """
 
     def __init__(
@@ -45,8 +53,10 @@ class Warehouse:
         root: str,
         schema_prefix: str | None = None,
         per_batch: bool = False,
+        clean: bool = False,
     ):
         self.spark = spark
+        self.clean = clean
         self.root = root.rstrip("/")
         self.per_batch = per_batch
         prefix = schema_prefix or "sales"
@@ -55,9 +65,9 @@ class Warehouse:
         self.raw = TableStore(spark, f"{self.root}/raw")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str, per_batch: bool = False) -> Warehouse:
+    def fresh(cls, spark: SparkSession, label: str, per_batch: bool = False, clean: bool = False) -> Warehouse:
         """A new, empty warehouse in a fresh folder below the checkpoint folder."""
-        return cls(spark, fresh_run_dir(spark, label), fresh_name(label), per_batch)
+        return cls(spark, fresh_run_dir(spark, label), fresh_name(label), per_batch, clean)
 
     # -- bronze
     def mark(self) -> str:
@@ -76,10 +86,9 @@ class Warehouse:
         """(batch folder, newest committed version, its location) of every bronze batch."""
         found = []
         for name in self.raw.children(incremental.BRONZE):
-            versions = self.raw.committed_versions(name)
-            if versions:
-                location = f"{self.raw.location(name)}/v{versions[-1]:06d}"
-                found.append((name.rsplit("/", 1)[-1], versions[-1], location))
+            version = self.raw.current_version(name)
+            if version is not None:
+                found.append((name.rsplit("/", 1)[-1], version, f"{self.raw.location(name)}/v{version:06d}"))
         return found
 
     def _per_batch(self, store: TableStore, kind: str, derive=None) -> DataFrame | None:
@@ -100,16 +109,19 @@ class Warehouse:
         return self.spark.read.parquet(*paths) if paths else None
 
     # -- silver
-    def build_silver(self, clean: bool = False) -> DataFrame:
-        if self.per_batch and not clean:
-            return self._per_batch(self.silver_store, "silver_batches", silver.refine) or silver.refine(
-                self.bronze()
-            )
-        return silver.build_silver(self.silver_store, self.bronze(), clean=clean)
+    def _refine(self, bronze_rows: DataFrame) -> DataFrame:
+        return silver.refine_clean(bronze_rows) if self.clean else silver.refine(bronze_rows)
+
+    def build_silver(self) -> DataFrame:
+        if not self.per_batch:
+            return silver.build_silver(self.silver_store, self.bronze(), clean=self.clean)
+        if self.clean:
+            self._per_batch(self.silver_store, "quarantine_batches", silver.quarantine)
+        return self._per_batch(self.silver_store, "silver_batches", self._refine) or self._refine(self.bronze())
 
     def silver(self) -> DataFrame | None:
         if self.per_batch:
-            return self._per_batch(self.silver_store, "silver_batches") or silver.refine(self.bronze())
+            return self._per_batch(self.silver_store, "silver_batches") or self._refine(self.bronze())
         return self.silver_store.read(silver.SILVER)
 
     # -- gold
@@ -127,6 +139,24 @@ class Warehouse:
         stored = dims.load_dimensions(self.gold, rows, specs)
         return {role: stored[spec.name] for role, spec in DIMENSIONS.items()}
 
+    def update_dimensions(self) -> None:
+        """Apply the bronze batches that the dimensions have not seen, one at a time in mark order.
+
+        The last batch applied is recorded after all dimensions are published.
+        A run that stopped before that applies the batch again, which changes
+        nothing for the dimensions that already have it.
+        """
+        record = self.gold.read(_APPLIED)
+        applied = tuple(record.first()) if record is not None else ("", 0)
+        for batch, version, location in sorted(self._bronze_batches()):
+            if (batch, version) > applied:
+                rows = self.spark.read.parquet(location)
+                self.load_dimensions(silver.validate(rows) if self.clean else rows)
+                done = self.spark.range(1).select(F.lit(batch).alias("batch"), F.lit(version).alias("version"))
+                self.gold.write(_APPLIED, done)
+        if any(self.dimension(role) is None for role in DIMENSIONS):
+            self.load_dimensions(self.bronze().where(F.lit(False)))
+
     def overwrite_fact(self, silver_rows: DataFrame) -> DataFrame:
         current = {role: self.dimension(role) for role in DIMENSIONS}
         return facts.overwrite_fact(self.gold, facts.resolve_keys(silver_rows, current))
@@ -144,19 +174,19 @@ class Warehouse:
         current = {role: self.dimension(role) for role in DIMENSIONS}
 
         def resolve(bronze_rows: DataFrame) -> DataFrame:
-            return facts.resolve_keys(silver.refine(bronze_rows), current)
+            return facts.resolve_keys(self._refine(bronze_rows), current)
 
         return self._per_batch(self.gold, "fact_batches", resolve)
 
     # -- whole runs
     def run(self, landing: DataFrame) -> None:
-        """One arrival: increment, silver, dimensions from the increment, then the fact."""
-        result = self.load_increment(landing)
+        """One arrival: increment, silver, dimensions from the new batches, then the fact.
+
+        A run that stopped at any step is completed by the next one.
+        """
+        self.load_increment(landing)
         current_silver = self.build_silver()
-        if result.loaded:
-            self.load_dimensions(result.batch)
-        elif self.dimension("branch") is None:
-            self.load_dimensions(current_silver.where(F.lit(False)))
+        self.update_dimensions()
         if self.per_batch:
             self.refresh_fact_batches()
         else:
@@ -223,10 +253,13 @@ class Warehouse:
         return reports.table_counts(tables)
 
 
-def run_pipeline(spark: SparkSession, landing: DataFrame, root: str) -> Warehouse:
-    """Run the whole flow once for ``landing`` into the warehouse at ``root``."""
-    warehouse = Warehouse(spark, root)
-    warehouse.run(landing)
+def run_pipeline(
+    spark: SparkSession, csv_path: str, root: str, per_batch: bool = False, clean: bool = False
+) -> Warehouse:
+    """Land the CSV files below ``csv_path`` and run the whole flow into the warehouse at ``root``."""
+    land_files(spark, csv_path, f"{root}/landing")
+    warehouse = Warehouse(spark, root, per_batch=per_batch, clean=clean)
+    warehouse.run(read_landing(spark, f"{root}/landing"))
     return warehouse
 
 
@@ -252,9 +285,9 @@ def build_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_silver_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver with cleaning on: quarantine, trim, validate and de-duplicate."""
-    warehouse = Warehouse.fresh(spark, "build_silver_clean")
+    warehouse = Warehouse.fresh(spark, "build_silver_clean", clean=True)
     warehouse.load_increment(_landing(spark, tables_dir))
-    return warehouse.build_silver(clean=True)
+    return warehouse.build_silver()
 
 
 def _first_dimension(spark: SparkSession, tables_dir: str, role: str) -> DataFrame:

@@ -14,11 +14,10 @@ later run never mistakes an existing table for a first load.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d+)$")
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -80,11 +79,16 @@ class TableStore:
             if self._exists(f"{self.location(name)}/v{v:06d}/_SUCCESS")
         ]
 
+    def current_version(self, name: str) -> int | None:
+        """The newest committed version; older ones are not looked at."""
+        for v in reversed(self._versions(name)):
+            if self._exists(f"{self.location(name)}/v{v:06d}/_SUCCESS"):
+                return v
+        return None
+
     def current_location(self, name: str) -> str | None:
-        committed = self.committed_versions(name)
-        if not committed:
-            return None
-        return f"{self.location(name)}/v{committed[-1]:06d}"
+        version = self.current_version(name)
+        return None if version is None else f"{self.location(name)}/v{version:06d}"
 
     def exists(self, name: str) -> bool:
         return self.current_location(name) is not None
@@ -103,31 +107,19 @@ class TableStore:
             self._register(name, current)
         return self.spark.read.parquet(current)
 
-    def read_all(self, prefix: str, schema=None) -> DataFrame | None:
-        """Union of the newest committed version of every table below ``prefix``.
-
-        Give ``schema`` when the tables are partitioned by text columns, so
-        that folder values are not read as numbers; partitioned tables are
-        read one by one and united, since Spark discovers partitions below a
-        single base folder only.
-        """
+    def read_all(self, prefix: str) -> DataFrame | None:
+        """The newest committed version of every table below ``prefix``, in one scan."""
         paths = [p for p in (self.current_location(c) for c in self.children(prefix)) if p]
         if not paths:
             return None
-        if schema is None:
-            return self.spark.read.parquet(*paths)
-        parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
-        return reduce(DataFrame.unionByName, parts)
+        return self.spark.read.parquet(*paths)
 
-    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+    def write(self, name: str, df: DataFrame) -> str:
         """Commit ``df`` as the next version of ``name`` and return its location."""
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         target = f"{self.location(name)}/v{nxt:06d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        df.write.mode("errorifexists").parquet(target)
         self._register(name, target)
         return target
 

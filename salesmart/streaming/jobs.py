@@ -3,9 +3,7 @@
 Sources: either a folder of arriving CSV files (:func:`ingest_new_files`) or
 a streaming DataFrame of landed rows with their ``file_name``, ``line_no`` and
 ``landed_at`` lineage.  A landed line may arrive more than once when a file
-is landed twice; those copies share their landing time, so a de-duplication
-keyed on (file_name, line_no, landed_at) under a watermark on ``landed_at``
-drops them while keeping its state bounded.
+is landed twice; it counts once, however much later its copy lands.
 
 Results that are updated in place (running totals, dimensions) are written
 with ``foreachBatch`` into a versioned :class:`~salesmart.sources.store.TableStore`
@@ -15,7 +13,8 @@ as a newer version, so results never double count.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +47,16 @@ CONTENT_COLUMNS = [
 ]
 
 
+@contextmanager
+def _held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch while several outputs are written from it."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -56,11 +65,15 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def unique_lines(stream: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Drop re-landed copies of a line; state expires once the watermark passes their landing."""
-    return stream.withWatermark("landed_at", lateness).dropDuplicates(
-        ["file_name", "line_no", "landed_at"]
-    )
+def unique_lines(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Take each landed line once, whenever it arrives.
+
+    The state holds every line seen.  With ``lateness`` it is bounded instead,
+    and rows that landed that much before the newest landing are dropped.
+    """
+    if lateness is None:
+        return stream.dropDuplicates(["file_name", "line_no"])
+    return stream.withWatermark("landed_at", lateness).dropDuplicates(["file_name", "line_no", "landed_at"])
 
 
 # --- arriving CSV files ------------------------------------------------------
@@ -74,16 +87,14 @@ def ingest_new_files(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Load each newly arrived CSV file once into its own folder of a streaming bronze.
+    """Load each newly arrived CSV file once into a streaming bronze.
 
     Files are read whole as text with a fixed schema.  In each micro-batch a
-    file is accepted only when it holds the expected header line, so a file
-    with another header is refused (its name is recorded) instead of
-    stopping the stream.  Rows are kept whatever their period, so rows a
+    file with another header or with unreadable values is refused (its name
+    and the reason are recorded) instead of stopping the stream.  Rows are kept whatever their period, so rows a
     mark-based load skips as late are loaded here, and a resent file is a
-    new file.  Each micro-batch commits one table named after its batch id,
-    with a folder per file; a replayed batch commits a newer version of the
-    same table.  ``bronze_dir`` must be used by no batch job.
+    new file.  Each micro-batch commits one table named after its batch id; a
+    replayed batch commits a newer version of the same table.  ``bronze_dir`` must be used by no batch job.
     """
     stream = (
         spark.readStream.schema(CSV_TEXT_SCHEMA)
@@ -95,29 +106,27 @@ def ingest_new_files(
     store = TableStore(spark, bronze_dir)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        read = split_by_header(batch)
-        rows = read.rows.select(*LANDING_COLUMNS, "file_name")
-        if rows.limit(1).collect():
-            store.write(f"files/batch_{batch_id:010d}", rows, partition_by=("file_name",))
-        store.write(f"refused/batch_{batch_id:010d}", read.refused_files)
+        with _held(batch) as held:
+            read = split_by_header(held)
+            store.write(f"files/batch_{batch_id:010d}", read.rows.select(*LANDING_COLUMNS, "file_name"))
+            store.write(f"refused/batch_{batch_id:010d}", read.refused_files)
 
     return _run(stream.writeStream.foreachBatch(land), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Rows loaded by :func:`ingest_new_files` so far."""
-    schema = T.StructType(LANDING_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
-    rows = TableStore(spark, bronze_dir).read_all("files", schema)
+    rows = TableStore(spark, bronze_dir).read_all("files")
     if rows is None:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], T.StructType([*LANDING_SCHEMA.fields, T.StructField("file_name", T.StringType())]))
     return rows.select(*LANDING_COLUMNS, "file_name")
 
 
 def refused_files(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Names of arrived files that :func:`ingest_new_files` refused for their header."""
+    """Names of arrived files that :func:`ingest_new_files` refused, with the reason."""
     names = TableStore(spark, bronze_dir).read_all("refused")
     if names is None:
-        return spark.createDataFrame([], "file_name string")
+        return spark.createDataFrame([], "file_name string, reason string")
     return names
 
 
@@ -172,14 +181,19 @@ def revenue_by_sale_day(
     output_dir: str,
     checkpoint: str,
     lateness: str = "7 days",
+    days_ahead: int = 31,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Daily revenue of valid sales by sale date, each day closed after ``lateness``.
 
     A day is emitted once the watermark on the sale date passes its end plus
-    the allowance; rows for a closed day arrive too late and are dropped.
+    the allowance; rows for a closed day arrive too late and are dropped.  A
+    sale dated more than ``days_ahead`` after its own landing is a mistake of
+    the sender: it is left out, so that it cannot close the days before it.
     """
-    valid = trim_text(stream).where(passes_rules())
+    valid = trim_text(stream).where(passes_rules()).where(
+        sale_date() <= F.date_add(F.to_date("landed_at"), days_ahead)
+    )
     daily = (
         valid.withColumn("_sale_ts", F.to_timestamp(sale_date()))
         .withWatermark("_sale_ts", lateness)
@@ -198,17 +212,27 @@ def revenue_by_sale_day(
 def dedupe_content(
     stream: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Emit each distinct line content once, dropping re-landed and resent copies.
+    """Keep track of each distinct line content and where it landed first.
 
-    Seen contents live in the checkpointed de-duplication state; a content is
-    kept from the micro-batch where it first arrives.  That is its earliest
-    landing when each micro-batch holds one landing (for a folder with one
-    file per landing, read with ``maxFilesPerTrigger`` 1), since the choice
-    among copies inside one micro-batch is not ordered.
+    The checkpointed state holds the earliest landing of every content, ties
+    to the least file name.  Each micro-batch writes the contents it touched as
+    a table of its own below ``output_dir``; a replayed batch commits a newer
+    version of the same table.  Read the result with :func:`first_contents`.
     """
-    firsts = stream.dropDuplicates(CONTENT_COLUMNS).select(*CONTENT_COLUMNS, "file_name", "landed_at")
-    writer = firsts.writeStream.outputMode("append").format("parquet").option("path", output_dir)
-    return _run(writer, checkpoint, available_now)
+    store = TableStore(stream.sparkSession, output_dir)
+    firsts = stream.groupBy(*CONTENT_COLUMNS).agg(F.min(F.struct("landed_at", "file_name")).alias("first"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write(f"firsts/batch_{batch_id:010d}", batch)
+
+    return _run(firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def first_contents(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per content seen by :func:`dedupe_content`, with its first file and landing time."""
+    written = TableStore(spark, output_dir).read_all("firsts")
+    firsts = written.groupBy(*CONTENT_COLUMNS).agg(F.min("first").alias("first"))
+    return firsts.select(*CONTENT_COLUMNS, "first.file_name", "first.landed_at")
 
 
 def validate_and_quarantine(
@@ -223,12 +247,12 @@ def validate_and_quarantine(
     lines = unique_lines(stream).select(*LANDING_COLUMNS, "file_name", "line_no")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        trimmed = trim_text(batch)
-        store.write(f"valid/batch={batch_id:08d}", trimmed.where(passes_rules()))
-        store.write(
-            f"quarantine/batch={batch_id:08d}",
-            trimmed.where(~passes_rules()).withColumn("reasons", failed_rules()),
-        )
+        with _held(trim_text(batch)) as trimmed:
+            store.write(f"valid/batch={batch_id:08d}", trimmed.where(passes_rules()))
+            store.write(
+                f"quarantine/batch={batch_id:08d}",
+                trimmed.where(~passes_rules()).withColumn("reasons", failed_rules()),
+            )
 
     return _run(lines.writeStream.foreachBatch(split), checkpoint, available_now)
 
@@ -243,7 +267,8 @@ def seed_branch_dimension(store: TableStore, dim_branch: DataFrame) -> None:
     store.write(
         STREAM_DIM_BRANCH,
         dim_branch.select(
-            "branch_id", "branch_name", "dim_branch_key", F.lit(None).cast("string").alias("name_date_id")
+            "branch_id", "branch_name", "dim_branch_key",
+            F.lit(None).cast("string").alias("name_date_id"), F.lit(False).alias("name_streamed"),
         ),
     )
 
@@ -266,27 +291,24 @@ def upsert_branch_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
         )
     )
     joined = current.join(members, current["branch_id"] == members["_in_id"], "left")
+    # periods and then names compare with NULL lowest; a stored row that no stream row has set gives way
+    rank = lambda date_id, name: F.struct(date_id.isNotNull(), date_id, name.isNotNull(), name)
     newer = F.col("_in_id").isNotNull() & (
-        F.col("name_date_id").isNull()
-        | (F.col("_in_date") > F.col("name_date_id"))
-        | (
-            (F.col("_in_date") == F.col("name_date_id"))
-            & (
-                F.col("branch_name").isNull()
-                | (F.col("_in_name").isNotNull() & (F.col("_in_name") >= F.col("branch_name")))
-            )
-        )
+        ~F.col("name_streamed")
+        | (rank(F.col("_in_date"), F.col("_in_name")) >= rank(F.col("name_date_id"), F.col("branch_name")))
     )
     kept = joined.select(
         "branch_id",
         F.when(newer, F.col("_in_name")).otherwise(F.col("branch_name")).alias("branch_name"),
         "dim_branch_key",
         F.when(newer, F.col("_in_date")).otherwise(F.col("name_date_id")).alias("name_date_id"),
+        (newer | F.col("name_streamed")).alias("name_streamed"),
     )
     fresh = members.join(current, members["_in_id"] == current["branch_id"], "left_anti").select(
         F.col("_in_id").alias("branch_id"),
         F.col("_in_name").alias("branch_name"),
         F.col("_in_date").alias("name_date_id"),
+        F.lit(True).alias("name_streamed"),
     )
     greatest_key = F.coalesce(current.agg(F.max("dim_branch_key")).scalar(), F.lit(0))
     added = assign_dense_keys(fresh, "branch_id", "dim_branch_key", greatest_key)
@@ -299,8 +321,8 @@ def upsert_dim_branch(
     """Maintain the branch dimension from streamed rows, one Type 1 upsert per batch."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = store.read(STREAM_DIM_BRANCH)
-        store.write(STREAM_DIM_BRANCH, upsert_branch_batch(current, batch))
+        with _held(batch) as held:
+            store.write(STREAM_DIM_BRANCH, upsert_branch_batch(store.read(STREAM_DIM_BRANCH), held))
 
     lines = unique_lines(stream).select("branch_id", "branch_name", "date_id")
     return _run(lines.writeStream.foreachBatch(upsert), checkpoint, available_now)

@@ -22,6 +22,14 @@ def test_uncommitted_versions_are_ignored(spark, tmp_path):
     assert store.read("t").count() == 5
 
 
+def test_versions_may_have_more_digits(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    spark.range(1).write.parquet(str(tmp_path / "store" / "t" / "v999999"))
+    for rows in (2, 3):
+        store.write("t", spark.range(rows))
+        assert store.read("t").count() == rows
+
+
 def test_replacing_a_table_that_the_job_reads(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"), "replace_test")
     store.write("t", spark.range(4))
@@ -68,10 +76,66 @@ def test_stream_totals_survive_a_restart(spark, tmp_path):
     assert got == {(2021, None, None), (2021, "North", 7)}
 
 
+def _landed_stream(spark, folder, batches, schema):
+    """Start a stream over batches of made-up landed rows, one file each."""
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema.replace("landed_at timestamp", "landed_at string"))
+        df.withColumn("landed_at", F.to_timestamp("landed_at")).coalesce(1).write.parquet(f"{folder}/b{i}")
+    landed = spark.read.parquet(f"{folder}/b0").schema
+    return spark.readStream.schema(landed).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
+
+
+def test_rows_that_land_days_late_still_count(spark, tmp_path):
+    schema = "branch_name string, year int, units_sold int, date_id string, file_name string, line_no int, landed_at timestamp"
+    batches = [[("North", 2021, 3, "DT1", "f1", 2, "2021-02-10 00:00:00")], [("North", 2021, 3, "DT1", "f2", 2, "2021-02-01 00:00:00")]]
+    store = TableStore(spark, str(tmp_path / "results"))
+    stream = _landed_stream(spark, tmp_path / "source", batches, schema)
+    streaming.units_by_branch_year(stream, store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [r.total_units for r in store.read("units_by_branch_year").collect()] == [6]
+
+
+SALE = "branch_id string, dealer_id string, model_id string, revenue long, units_sold int, date_id string, day int, " \
+       "month int, year int, branch_name string, dealer_name string, product_name string, file_name string, line_no int, " \
+       "landed_at timestamp"
+
+
+def _sale(day, month, year, file_name, landed_at, units=1):
+    return ("B", "D", "M-1", 10, units, "DT00001", day, month, year, "b", "d", "p", file_name, 2, landed_at)
+
+
+def test_first_landing_of_a_content_is_kept(spark, tmp_path):
+    batches = [
+        [_sale(1, 1, 2021, "z", "2021-01-02 00:00:00"), _sale(1, 1, 2021, "b", "2021-01-03 00:00:00"), _sale(1, 1, 2021, "c", "2021-01-02 00:00:00")],
+        [_sale(1, 1, 2021, "a", "2021-01-05 00:00:00"), _sale(2, 1, 2021, "a", "2021-01-05 00:00:00")],
+    ]
+    stream = _landed_stream(spark, tmp_path / "source", batches, SALE)
+    streaming.dedupe_content(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    found = streaming.first_contents(spark, str(tmp_path / "out")).collect()
+    assert sorted((r.day, r.file_name) for r in found) == [(1, "c"), (2, "a")]
+
+
+def test_a_far_future_sale_closes_no_day(spark, tmp_path):
+    batches = [[_sale(1, 1, 2021, "a", "2021-01-01 09:00:00")], [_sale(1, 1, 2099, "b", "2021-01-02 09:00:00")],
+               [_sale(2, 1, 2021, "c", "2021-01-02 09:00:00")], [_sale(1, 3, 2021, "d", "2021-03-01 09:00:00")]]
+    stream = _landed_stream(spark, tmp_path / "source", batches, SALE)
+    streaming.revenue_by_sale_day(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    days = [str(r.sale_date) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert sorted(days) == ["2021-01-01", "2021-01-02"]
+
+
+def test_valid_and_failing_rows_are_split(spark, tmp_path):
+    batches = [[_sale(1, 1, 2021, "a", "2021-01-01 09:00:00"), _sale(1, 1, 2021, "b", "2021-01-01 09:00:00", units=0)]]
+    store = TableStore(spark, str(tmp_path / "results"))
+    stream = _landed_stream(spark, tmp_path / "source", batches, SALE)
+    streaming.validate_and_quarantine(stream, store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [r.file_name for r in store.read_all("valid").collect()] == ["a"]
+    assert [r.file_name for r in store.read_all("quarantine").collect()] == ["b"]
+
+
 def test_late_rows_never_overwrite_newer_branch_names(spark):
     current = spark.createDataFrame(
-        [("B1", "Stored", 1, None), ("B2", "Two", 5, "DT00010")],
-        "branch_id string, branch_name string, dim_branch_key long, name_date_id string",
+        [("B1", "Stored", 1, None, False), ("B2", "Two", 5, "DT00010", True)],
+        "branch_id string, branch_name string, dim_branch_key long, name_date_id string, name_streamed boolean",
     )
     first = spark.createDataFrame(
         [("B1", "New", "DT00008"), ("B2", "Older", "DT00009"), ("B3", "Third", "DT00001"), ("B0", None, "DT00002")],
@@ -94,6 +158,17 @@ def test_late_rows_never_overwrite_newer_branch_names(spark):
     assert got["B2"] == "Zed"
 
 
+def test_branch_names_without_a_period_compare_by_name(spark):
+    current = spark.createDataFrame(
+        [("B1", "Stored", 1, None, False)],
+        "branch_id string, branch_name string, dim_branch_key long, name_date_id string, name_streamed boolean",
+    )
+    for name in ("Zed", "Alpha"):
+        batch = spark.createDataFrame([("B1", name, None)], "branch_id string, branch_name string, date_id string")
+        current = streaming.upsert_branch_batch(current, batch)
+    assert [r.branch_name for r in current.collect()] == ["Zed"]
+
+
 def test_file_stream_loads_each_file_once_across_restarts(spark, tmp_path):
     # made-up sales lines for the test
     header = "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,BranchName,DealerName,Product_Name"
