@@ -34,16 +34,11 @@ def components(links: DataFrame) -> DataFrame:
         .where("node > root")
         .distinct()
     )
-    seen = None
-    while True:
-        measure = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if measure == seen:
-            return stars
-        seen = measure
+    while not _are_stars(stars):
         around = stars.union(stars.select("root", "node"))
         least = around.groupBy("node").agg(F.min("root").alias("near"))
         least = least.select(F.col("node").alias("root"), F.least("node", "near").alias("least"))
-        larger = join_spread(stars, least, "root").select("node", F.col("least").alias("root")).distinct()
+        larger = join_spread(stars, least, "root").select("node", F.col("least").alias("root"))
         nearest = larger.groupBy("node").agg(F.min("root").alias("least"))
         smaller = join_spread(larger, nearest, "node")
         stars = materialize(
@@ -55,3 +50,13 @@ def components(links: DataFrame) -> DataFrame:
             .where("node > root")
             .distinct()
         )
+    return stars
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one root, and no root has a root of its own."""
+    ends = links.select("node", F.lit(1).alias("roots"), F.lit(0).alias("nodes")).union(
+        links.select("root", F.lit(0), F.lit(1))
+    )
+    ends = ends.groupBy("node").agg(F.sum("roots").alias("roots"), F.max("nodes").alias("nodes"))
+    return ends.where("roots > 1 OR (roots = 1 AND nodes = 1)").isEmpty()
