@@ -60,7 +60,8 @@ def learn_languages(
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
-    sample = rows.join(sizes, "lang").where(
+    # the model has a column per language anyway, so a row per language can be broadcast
+    sample = rows.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("id"), F.col("rows")) < F.lit(rows_per_language)
     )
 
