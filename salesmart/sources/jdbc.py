@@ -23,7 +23,7 @@ def period_slices(low: str, high: str, slices: int) -> list[str]:
     """WHERE clauses covering ``low < date_id <= high`` in at most ``slices`` disjoint ranges."""
     lo, hi = _PERIOD.match(low), _PERIOD.match(high)
     if not lo or not hi or lo.group(1) != hi.group(1):
-        return [f"date_id > '{low}' AND date_id <= '{high}'"]
+        raise ValueError(f"cannot slice the periods from {low!r} to {high!r}: they need one prefix and a number")
     prefix, width = hi.group(1), len(hi.group(2))
     start, end = int(lo.group(2)), int(hi.group(2))
     if end <= start:
