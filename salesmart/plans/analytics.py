@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import model_category, rev_per_unit, sale_date
 from salesmart.operators.prefix import positions
+from salesmart.operators.quantiles import exact_quantiles
 from salesmart.operators.sketches import heavy_hitters
 from salesmart.operators.topk import top_k_with_ties
 from salesmart.plans.sales import VALID_SALES_CTE, share, valid_sales
@@ -619,42 +620,20 @@ GROUP BY a.year
 
 
 def _rev_per_unit_rows(sales: DataFrame) -> DataFrame:
-    """Revenue per unit per sale, with a 64-bit hash of its file line to order equal values.
-
-    The hash only breaks ties between equal values, so a collision cannot
-    change a quantile; it keeps the sorted rows narrow.
-    """
+    """Revenue per unit of every sale, with its model, category and file line."""
     return sales.select(
         "file_name",
         "line_no",
         "model_id",
         model_category("model_id").alias("model_category"),
         rev_per_unit("revenue", "units_sold").alias("rev_per_unit"),
-        F.xxhash64("file_name", "line_no").alias("_line_hash"),
     )
 
 
 def median_rev_per_unit_by_category(sales: DataFrame) -> DataFrame:
-    """Exact median revenue per unit per model category.
-
-    Each value's position inside its category, and the category's size, come
-    from a distributed prefix count over a range-partitioned sort, so a
-    category holding a third of all sales is spread over many tasks; only the
-    one or two middle rows per category are then kept.
-    """
-    placed = positions(
-        _rev_per_unit_rows(sales).select("model_category", "rev_per_unit", "_line_hash"),
-        ["rev_per_unit", "_line_hash"],
-        "_position",
-        partition_by=["model_category"],
-        size_output="sales",
-    )
-    half = (F.col("sales") - 1) / 2
-    return (
-        placed.where((F.col("_position") == F.floor(half)) | (F.col("_position") == F.ceil(half)))
-        .groupBy("model_category", "sales")
-        .agg(F.avg("rev_per_unit").alias("median_rev_per_unit"))
-    )
+    """Exact median revenue per unit per model category."""
+    medians = exact_quantiles(_rev_per_unit_rows(sales), "model_category", "rev_per_unit", [0.5], "sales")
+    return medians.select("model_category", "sales", F.col("quantiles")[0].alias("median_rev_per_unit"))
 
 
 def median_rev_per_unit_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -699,40 +678,18 @@ def approx_rev_per_unit_quantiles_job(spark: SparkSession, tables_dir: str) -> D
 def rev_per_unit_outliers(sales: DataFrame, min_sales: int = 20, fence: float = 3.0) -> DataFrame:
     """Sales whose revenue per unit lies outside the model's quartile fences.
 
-    Quartiles interpolate linearly at position p * (n - 1) of the model's
-    ascending values.  Positions and model sizes come from the distributed
-    prefix count in one pass over the sales, so the quartiles are exact
-    without collecting a model's values in one task.
+    Quartiles are exact and interpolate linearly.  Models with fewer than
+    ``min_sales`` sales are left out.
     """
-    placed = positions(
-        _rev_per_unit_rows(sales).select(
-            "model_id", "rev_per_unit", "_line_hash", "file_name", "line_no"
-        ),
-        ["rev_per_unit", "_line_hash"],
-        "_position",
-        partition_by=["model_id"],
-        size_output="_n",
-    ).where(F.col("_n") >= min_sales)
-
-    def at(pos: F.Column) -> F.Column:
-        return F.max(F.when(F.col("_position") == pos, F.col("rev_per_unit")))
-
-    h1 = (F.col("_n") - 1) * 0.25
-    h3 = (F.col("_n") - 1) * 0.75
-    corners = placed.groupBy("model_id", "_n").agg(
-        at(F.floor(h1)).alias("_q1_lo"),
-        at(F.ceil(h1)).alias("_q1_hi"),
-        at(F.floor(h3)).alias("_q3_lo"),
-        at(F.ceil(h3)).alias("_q3_hi"),
-    )
-    quartiles = corners.select(
-        "model_id",
-        (F.col("_q1_lo") + (h1 - F.floor(h1)) * (F.col("_q1_hi") - F.col("_q1_lo"))).alias("q1"),
-        (F.col("_q3_lo") + (h3 - F.floor(h3)) * (F.col("_q3_hi") - F.col("_q3_lo"))).alias("q3"),
+    rows = _rev_per_unit_rows(sales)
+    quartiles = (
+        exact_quantiles(rows, "model_id", "rev_per_unit", [0.25, 0.75], "_n")
+        .where(F.col("_n") >= min_sales)
+        .select("model_id", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
     )
     spread = F.col("q3") - F.col("q1")
     return (
-        placed.join(quartiles, "model_id")
+        rows.join(quartiles, "model_id")
         .where(
             (F.col("rev_per_unit") < F.col("q1") - fence * spread)
             | (F.col("rev_per_unit") > F.col("q3") + fence * spread)

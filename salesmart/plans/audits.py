@@ -239,7 +239,8 @@ def late_arriving_rows(raw: DataFrame) -> DataFrame:
     rows = dated.select("file_name", "line_no", "landed_at", "date_id").dropDuplicates(
         ["file_name", "line_no", "landed_at"]
     )
-    per_landing = dated.groupBy("landed_at").agg(F.max("date_id").alias("_landing_max"))
+    periods = dated.select("landed_at", "date_id").distinct()  # so that few texts are sorted for the maximum
+    per_landing = periods.groupBy("landed_at").agg(F.max("date_id").alias("_landing_max"))
     prior = prefix_aggregate(
         per_landing, ["landed_at"], "_landing_max", "prior_max", how="max", inclusive=False
     ).select("landed_at", "prior_max")
@@ -392,9 +393,10 @@ def renamed_members(raw: DataFrame, business_key: str, name: str) -> DataFrame:
             & (F.col(business_key) != "")
             & (F.col("_name") != "")
         )
+        .distinct()
     )
-    # One pass: survivors and spans per (member, lower-cased name) combine on
-    # the map side, then roll up per member.
+    # One pass: the distinct entries give survivors and spans per (member,
+    # lower-cased name), which roll up per member.
     per_name = rows.groupBy(business_key, F.lower("_name").alias("_lower")).agg(
         F.max(F.struct("date_id", "_name")).alias("_latest"),
         F.min("date_id").alias("_first"),
@@ -532,8 +534,8 @@ FROM dim_dealer WHERE dealer_id NOT IN (SELECT dealer_id FROM raw_sales WHERE de
 def unknown_members_in_increment(increment: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Per dimension: unknown business keys of the increment, rows carrying them, NULL-key rows.
 
-    One pass over the increment: each row is exploded into one entry per
-    dimension and looked up against the known keys of all dimensions at once.
+    One pass over the increment counts the rows of each key per dimension; the
+    distinct keys are then looked up in all dimensions at once.
     """
     roles = ("branch", "dealer", "model", "date")
     entries = increment.select(
@@ -548,7 +550,7 @@ def unknown_members_in_increment(increment: DataFrame, dimensions: dict[str, Dat
                 ]
             )
         ).alias("_e")
-    ).select("_e.*")
+    ).select("_e.*").groupBy("dimension", "_key").agg(F.count(F.lit(1)).alias("_rows"))
     known = reduce(
         DataFrame.unionByName,
         [
@@ -563,9 +565,9 @@ def unknown_members_in_increment(increment: DataFrame, dimensions: dict[str, Dat
         entries.join(known, ["dimension", "_key"], "left")
         .groupBy("dimension")
         .agg(
-            F.countDistinct(F.when(unknown, F.col("_key"))).alias("unknown_members"),
-            F.count_if(unknown).alias("affected_rows"),
-            F.count_if(F.col("_key").isNull()).alias("null_key_rows"),
+            F.count_if(unknown).alias("unknown_members"),
+            F.sum(F.when(unknown, F.col("_rows"))).alias("affected_rows"),
+            F.sum(F.when(F.col("_key").isNull(), F.col("_rows"))).alias("null_key_rows"),
         )
     )
     every = increment.sparkSession.createDataFrame([(r,) for r in roles], "dimension string")
@@ -622,10 +624,11 @@ def branch_name_history(raw: DataFrame) -> DataFrame:
         & F.col("branch_name").isNotNull()
         & F.col("date_id").isNotNull()
     )
-    return rows.groupBy("branch_id", "branch_name").agg(
+    periods = rows.groupBy("branch_id", "branch_name", "date_id").agg(F.count(F.lit(1)).alias("row_count"))
+    return periods.groupBy("branch_id", "branch_name").agg(
         F.min("date_id").alias("first_date_id"),
         F.max("date_id").alias("last_date_id"),
-        F.count(F.lit(1)).alias("row_count"),
+        F.sum("row_count").alias("row_count"),
     )
 
 

@@ -17,6 +17,7 @@ from salesmart.sources.store import TableStore
 FACT = "fact_sales"
 FACT_KEYS = ["dim_branch_key", "dim_model_key", "dim_dealer_key", "dim_date_key"]
 
+
 def resolve_keys(silver: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Left-join each dimension on its business key; the row count is unchanged.
 
@@ -57,6 +58,13 @@ def merge_fact(store: TableStore, source: DataFrame) -> DataFrame:
     return store.read(FACT)
 
 
+def load_fact(store: TableStore, fact: DataFrame, mode: str = "overwrite") -> DataFrame:
+    """Replace the stored fact, or with ``mode`` "merge" merge into it; the first load always creates it."""
+    if mode == "merge" and store.read(FACT) is not None:
+        return merge_fact(store, fact)
+    return overwrite_fact(store, fact)
+
+
 def with_recomputed_rev_per_unit(fact: DataFrame) -> DataFrame:
     from salesmart.functions.columns import rev_per_unit
 

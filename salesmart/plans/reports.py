@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.survivor import latest_attribute
 from salesmart.plans.facts import fact_rows_with_null_keys
+from salesmart.session import materialize
 
 
 def units_by_branch_year(silver: DataFrame) -> DataFrame:
@@ -32,14 +33,17 @@ def units_by_branch_year(silver: DataFrame) -> DataFrame:
 def units_by_branch_id_year(silver: DataFrame) -> DataFrame:
     """Units per year and branch id, labelled with the branch's latest name.
 
-    Grouping by id keeps a renamed branch on one row per year.
+    Grouping by id keeps a renamed branch on one row per year.  The rows are
+    reduced once, to one per year, branch, period and name; units and names
+    both come from that.
     """
-    totals = (
+    periods = materialize(
         silver.where(F.col("branch_id").isNotNull())
-        .groupBy("year", "branch_id")
-        .agg(F.sum("units_sold").cast("long").alias("total_units"))
+        .groupBy("year", "branch_id", "date_id", "branch_name")
+        .agg(F.sum("units_sold").alias("units_sold"))
     )
-    names = latest_attribute(silver, "branch_id", "branch_name")
+    totals = periods.groupBy("year", "branch_id").agg(F.sum("units_sold").cast("long").alias("total_units"))
+    names = latest_attribute(periods, "branch_id", "branch_name")
     return (
         totals.join(names, "branch_id")
         .select("year", "branch_id", "branch_name", "total_units")

@@ -45,6 +45,10 @@ class Warehouse:
     other rows go to a quarantine, and the dimensions and the fact are built
     from what silver keeps.  A batch covers periods of its own, so rows repeat
     within a batch only and both modes clean alike.
+
+    With ``fact_mode`` "merge", a run merges the resolved rows into the stored
+    fact on their four keys instead of overwriting it.  That needs rows whose
+    keys occur once; others stop the run before the fact changes.
     """
 
     def __init__(
@@ -54,7 +58,13 @@ class Warehouse:
         schema_prefix: str | None = None,
         per_batch: bool = False,
         clean: bool = False,
+        fact_mode: str = "overwrite",
     ):
+        if fact_mode not in ("overwrite", "merge"):
+            raise ValueError(f"unknown fact mode: {fact_mode}")
+        if per_batch and fact_mode == "merge":
+            raise ValueError("a per-batch warehouse keeps its fact by batch and cannot merge it")
+        self.fact_mode = fact_mode
         self.spark = spark
         self.clean = clean
         self.root = root.rstrip("/")
@@ -161,6 +171,11 @@ class Warehouse:
         current = {role: self.dimension(role) for role in DIMENSIONS}
         return facts.overwrite_fact(self.gold, facts.resolve_keys(silver_rows, current))
 
+    def load_fact(self, silver_rows: DataFrame) -> DataFrame:
+        """Resolve the keys of silver rows and load the fact in this warehouse's mode."""
+        current = {role: self.dimension(role) for role in DIMENSIONS}
+        return facts.load_fact(self.gold, facts.resolve_keys(silver_rows, current), self.fact_mode)
+
     def merge_fact(self, fact_rows: DataFrame) -> DataFrame:
         return facts.merge_fact(self.gold, fact_rows)
 
@@ -190,7 +205,7 @@ class Warehouse:
         if self.per_batch:
             self.refresh_fact_batches()
         else:
-            self.overwrite_fact(current_silver)
+            self.load_fact(current_silver)
 
     def _tagged(self, store: TableStore, kind: str) -> DataFrame | None:
         """The per-batch tables of ``kind`` for current bronze versions, tagged with their batch."""
@@ -254,11 +269,16 @@ class Warehouse:
 
 
 def run_pipeline(
-    spark: SparkSession, csv_path: str, root: str, per_batch: bool = False, clean: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    root: str,
+    per_batch: bool = False,
+    clean: bool = False,
+    fact_mode: str = "overwrite",
 ) -> Warehouse:
     """Land the CSV files below ``csv_path`` and run the whole flow into the warehouse at ``root``."""
     land_files(spark, csv_path, f"{root}/landing")
-    warehouse = Warehouse(spark, root, per_batch=per_batch, clean=clean)
+    warehouse = Warehouse(spark, root, per_batch=per_batch, clean=clean, fact_mode=fact_mode)
     warehouse.run(read_landing(spark, f"{root}/landing"))
     return warehouse
 

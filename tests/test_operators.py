@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import assign_dense_keys
 from salesmart.operators.merge import DuplicateMergeKeyError, merge_replace
 from salesmart.operators.prefix import positions, prefix_aggregate
+from salesmart.operators.quantiles import exact_quantiles
 from salesmart.operators.sketches import heavy_hitters
 from salesmart.operators.survivor import latest_attribute
 from salesmart.operators.topk import top_k_with_ties
@@ -193,3 +195,23 @@ def test_late_rows_on_built_landings(spark):
         ("f3", 2, "DT00005", "DT00007"),
         ("f3", 3, "DT00006", "DT00007"),
     ]
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    groups = {
+        "one": [4.0],
+        "two": [1.0, 2.0],
+        "three": [3.0, 1.0, 9.0],
+        "tied": [7.0] * 900 + [8.0] * 300 + [1.0],
+        "many": rng.lognormal(size=4001).tolist(),
+        "stepped": rng.integers(0, 5, 3000).astype(float).tolist(),
+    }
+    rows = [(g, v) for g, values in groups.items() for v in values] + [(None, 1.0), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    for shares in ([0.5], [0.25, 0.75], [0.0, 0.5, 0.501, 1.0]):
+        found = {r.g: r for r in exact_quantiles(df, "g", "v", shares, "n", accuracy=100).collect()}
+        assert found.keys() == groups.keys()
+        for g, values in groups.items():
+            assert found[g].n == len(values)
+            assert found[g].quantiles == pytest.approx(np.quantile(values, shares).tolist())

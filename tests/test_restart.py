@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart.model import CSV_HEADER, DIMENSIONS
+from salesmart.operators.merge import DuplicateMergeKeyError
 from salesmart.plans import dimensions, facts
 from salesmart.plans.warehouse import Warehouse, run_pipeline
 from salesmart.sources import landing
@@ -89,6 +90,19 @@ def test_clean_run_from_files(spark, tmp_path, per_batch):
     assert (clean.fact().count(), clean.dimension("branch").count(), clean.silver().count()) == (1, 1, 1)
 
 
+def test_runs_can_merge_the_fact(spark, tmp_path, unbroken):
+    warehouse = Warehouse(spark, str(tmp_path), "merged", fact_mode="merge")
+    warehouse.run(spark.createDataFrame(FIRST, SCHEMA))
+    warehouse.run(spark.createDataFrame(FIRST + SECOND, SCHEMA))
+    assert tables(warehouse) == unbroken
+    twice = [(*SECOND[0][:5], "DT00009", *SECOND[0][6:])] * 2
+    with pytest.raises(DuplicateMergeKeyError):
+        warehouse.run(spark.createDataFrame(twice, SCHEMA))
+    assert tables(warehouse)["fact"] == unbroken["fact"]
+    with pytest.raises(ValueError):
+        Warehouse(spark, str(tmp_path), "merged", per_batch=True, fact_mode="merge")
+
+
 def test_dimension_members_keep_their_keys(spark):
     rows = spark.createDataFrame(FIRST, SCHEMA)
     once = dimensions.build_dimension(rows, DIMENSIONS["branch"])
