@@ -678,18 +678,45 @@ def approx_rev_per_unit_quantiles_job(spark: SparkSession, tables_dir: str) -> D
 def rev_per_unit_outliers(sales: DataFrame, min_sales: int = 20, fence: float = 3.0) -> DataFrame:
     """Sales whose revenue per unit lies outside the model's quartile fences.
 
-    Quartiles are exact and interpolate linearly.  Models with fewer than
-    ``min_sales`` sales are left out.
+    Quartiles interpolate linearly at position p * (n - 1) of the model's
+    ascending values.  Positions and model sizes come from the distributed
+    prefix count in one pass over the sales, so the quartiles are exact
+    without collecting a model's values in one task.  There are many models,
+    for which this is faster than a quantile summary per model.
     """
-    rows = _rev_per_unit_rows(sales)
-    quartiles = (
-        exact_quantiles(rows, "model_id", "rev_per_unit", [0.25, 0.75], "_n")
-        .where(F.col("_n") >= min_sales)
-        .select("model_id", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
+    placed = positions(
+        _rev_per_unit_rows(sales).select(
+            "model_id",
+            "rev_per_unit",
+            F.xxhash64("file_name", "line_no").alias("_line_hash"),  # only orders equal values
+            "file_name",
+            "line_no",
+        ),
+        ["rev_per_unit", "_line_hash"],
+        "_position",
+        partition_by=["model_id"],
+        size_output="_n",
+    ).where(F.col("_n") >= min_sales)
+
+    def at(pos: F.Column) -> F.Column:
+        return F.max(F.when(F.col("_position") == pos, F.col("rev_per_unit")))
+
+    h1 = (F.col("_n") - 1) * 0.25
+    h3 = (F.col("_n") - 1) * 0.75
+    corners = placed.groupBy("model_id", "_n").agg(
+        at(F.floor(h1)).alias("_q1_lo"),
+        at(F.ceil(h1)).alias("_q1_hi"),
+        at(F.floor(h3)).alias("_q3_lo"),
+        at(F.ceil(h3)).alias("_q3_hi"),
+    )
+    quartiles = corners.select(
+        "model_id",
+        (F.col("_q1_lo") + (h1 - F.floor(h1)) * (F.col("_q1_hi") - F.col("_q1_lo"))).alias("q1"),
+        (F.col("_q3_lo") + (h3 - F.floor(h3)) * (F.col("_q3_hi") - F.col("_q3_lo"))).alias("q3"),
     )
     spread = F.col("q3") - F.col("q1")
     return (
-        rows.join(quartiles, "model_id")
+        placed.join(quartiles, "model_id")
         .where(
             (F.col("rev_per_unit") < F.col("q1") - fence * spread)
             | (F.col("rev_per_unit") > F.col("q3") + fence * spread)
