@@ -22,17 +22,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import mix
+from salesmart.llm.words import mix, slices
 from salesmart.sources.tables import read_table
 
 _SPACE = "▁"
 _WORD = re.compile(" +[^ ]*|[^ ]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
-_SLICE_CHARS = 16 << 20
+_SLICE_BYTES = 8 << 20
 _TABLE_CHARS = 1 << 18
 _NOTHING = np.iinfo(np.int32).min
 #: A character without a piece costs this much more than the least likely piece.
@@ -212,30 +213,6 @@ def decode_pieces(ids: Iterable[int], known: Vocabulary) -> str:
     return b"".join([known.spelled[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
 
 
-def _runs(texts: list[str]) -> Iterator[list[str]]:
-    run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text)
-        if size > _SLICE_CHARS:
-            yield run
-            run, size = [], 0
-    yield run
-
-
-def encoded(spark: SparkSession, text: Column, known: Vocabulary) -> Column:
-    """A column of piece ids for a text column; null stays null and an empty text has no pieces."""
-    shared = spark.sparkContext.broadcast(known)
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            ids = [i for run in _runs(texts.fillna("").tolist()) for i in encode_texts(run, shared.value)]
-            yield pd.Series([None if t is None else i for t, i in zip(texts, ids)], index=texts.index, dtype=object)
-
-    return encode(text)
-
-
 def decoded(spark: SparkSession, ids: Column, known: Vocabulary) -> Column:
     """The text column behind a column of piece ids."""
     shared = spark.sparkContext.broadcast(known)
@@ -251,18 +228,30 @@ def tokenized(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_
     """Piece ids of every document, read back into text as a check.
 
     Returns the id, ``pieces``, ``n_pieces`` and ``exact`` (the decoded text
-    equals the original).  All but the id are null for a null text.  Repeated
-    rows each get a row; other columns are ignored.
+    equals the original).  An empty text has no pieces.  All but the id are
+    null for a null text.  Repeated rows each get a row; other columns are
+    ignored.  A task works on a few megabytes of text, or one text, at a time.
     """
-    spark, known = docs.sparkSession, load_vocabulary(model_file)
-    rows = docs.select(F.col(id_column), F.col(text_column).alias("_text"))
-    rows = rows.select(id_column, "_text", encoded(spark, F.col("_text"), known).alias("pieces"))
-    return rows.select(
-        id_column,
-        "pieces",
-        F.when(F.col("pieces").isNotNull(), F.size("pieces")).alias("n_pieces"),
-        (decoded(spark, F.col("pieces"), known) == F.col("_text")).alias("exact"),
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for part, _, _ in slices(batches, limit=_SLICE_BYTES):
+            texts = part.column("text").to_pylist()
+            ids = encode_texts([t or "" for t in texts], known)
+            exact = [None if t is None else decode_pieces(i.tolist(), known) == t for t, i in zip(texts, ids)]
+            missing, sizes = part.column("text").is_null(), np.array([len(i) for i in ids])
+            pieces = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate(ids), pa.int32()), mask=missing
+            )
+            counts = pa.array(sizes, pa.int32(), mask=missing.to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pieces, counts, pa.array(exact, pa.bool_())], ["id", "pieces", "n_pieces", "exact"]
+            )
+
+    schema = f"id {dict(rows.dtypes)['id']}, pieces array<int>, n_pieces int, exact boolean"
+    return rows.mapInArrow(code, schema).withColumnRenamed("id", id_column)
 
 
 def tokenized_job(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:

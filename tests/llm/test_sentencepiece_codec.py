@@ -51,7 +51,10 @@ def test_documents(spark, known):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = [(i, t, 1) for i, t in enumerate(TEXTS)] + [(None, "no id", 1), (99, None, 1), (98, "word " * 300_000, 1), (98, "again", 1)]
     docs = spark.createDataFrame([r for r in rows if r[1] != "\u0000 zero"], "doc_id long, text string, pieces int")
-    found = codec.tokenized(docs, model).collect()
+    coded = codec.tokenized(docs, model)
+    found = coded.collect()
+    texts = [r.text for r in coded.select(codec.decoded(spark, coded["pieces"], known).alias("text")).collect()]
+    assert sorted(texts, key=str) == sorted((r.text for r in docs.collect()), key=str)
     assert len(found) == docs.count()
     assert {r.exact for r in found if r.doc_id != 99} == {True}
     assert [tuple(r)[1:] for r in found if r.doc_id == 99] == [(None, None, None)]
