@@ -475,34 +475,33 @@ FROM sales GROUP BY ROLLUP (year, month, branch_id)
 """
 
 
-def category_year_pivot(sales: DataFrame, categories: list[str]) -> DataFrame:
-    """Units with one row per year, one column per category asked for, and one for all others.
+def category_year_pivot(sales: DataFrame) -> DataFrame:
+    """Units with one row per year and one column per model category sold, in code-point order.
 
     Columns are named ``units_<category>``.  A name that only differs in case
-    from an earlier one gets its place in the list as a suffix, because Spark
+    from an earlier one gets its place in the order as a suffix, because Spark
     does not tell such columns apart.
     """
+    # One row per year and category; read for the categories and again for their units.
+    per = materialize(
+        sales.groupBy("year", model_category("model_id").alias("model_category"))
+        .agg(F.sum("units_sold").cast("long").alias("units"))
+    )
+    categories = [r.model_category for r in per.select("model_category").distinct().orderBy("model_category").collect()]
     names: list[str] = []
+    taken = {f"units_{category}".lower() for category in categories}
     for place, category in enumerate(categories):
         name = f"units_{category}"
-        taken = name.lower() in {n.lower() for n in names}
-        names.append(f"{name}_{place}" if taken else name)
-    category = model_category("model_id")
-    units = lambda rows, name: F.sum(F.when(rows, F.col("units_sold"))).cast("long").alias(name)
-    return (
-        sales.groupBy("year")
-        .agg(*[units(category == c, n) for c, n in zip(categories, names)], units(~category.isin(categories), "units_other"))
-        .orderBy("year")
-    )
+        if name.lower() in {n.lower() for n in names}:
+            while name.lower() in taken:
+                name = f"{name}_{place}"
+            taken.add(name.lower())
+        names.append(name)
+    return per.groupBy("year").pivot("model_category", categories).agg(F.sum("units")).toDF("year", *names).orderBy("year")
 
 
 def category_year_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pivot over the categories of the model dimension with the most models, ten at most."""
-    known = read_table(spark, tables_dir, "dim_model").groupBy("model_category").count()
-    largest = known.orderBy(F.desc("count"), "model_category").limit(10).collect()
-    return category_year_pivot(
-        _sales(spark, tables_dir, "model_id", "units_sold", "year"), sorted(r.model_category for r in largest)
-    )
+    return category_year_pivot(_sales(spark, tables_dir, "model_id", "units_sold", "year"))
 
 
 # --- dealer activity ---------------------------------------------------------

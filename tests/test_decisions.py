@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from salesmart.model import BRANCH, DIMENSIONS, FACT_COLUMNS, LANDING_SCHEMA
 from salesmart.plans import dimensions as dims
 from salesmart.plans import facts
+from salesmart.plans.analytics import category_year_pivot
 from salesmart.plans.reports import units_by_branch_year
 from salesmart.plans.silver import build_silver, refine
 from salesmart.plans.warehouse import Warehouse
@@ -89,3 +90,14 @@ def test_upsert_starts_new_keys_above_existing_and_never_renumbers(spark, tmp_pa
     expected = [("A0", "Fresh", 8), ("A1", "New", 2), ("Z9", "Zed", 7)]
     assert sorted(tuple(r) for r in once.select(*BRANCH.columns).collect()) == expected
     assert sorted(tuple(r) for r in twice.select(*BRANCH.columns).collect()) == expected
+
+
+def test_every_category_has_a_column_of_its_own(spark):
+    categories = [*(f"C{k}" for k in range(12)), "other", "a", "A", "a_13"]
+    rows = [(f"{c}-1", k + 1, 2020 + year) for k, c in enumerate(categories) for year in range(2)]
+    sales = spark.createDataFrame([*rows, ("C0-2", 5, 2020)], "model_id string, units_sold int, year int")
+    found = category_year_pivot(sales)
+    assert len({c.lower() for c in found.columns}) == len(categories) + 1
+    first, second = found.collect()
+    assert (first.year, first.units_C0, first.units_C11, first.units_other) == (2020, 6, 12, 13)
+    assert sorted(second[1:]) == list(range(1, len(categories) + 1))
