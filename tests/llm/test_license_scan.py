@@ -26,3 +26,24 @@ def test_notices_in_prose(spark):
     assert len(found) == len(planted) + 2
     assert all(0.8 <= r.containment <= 1 and r.end - r.start >= 5 for r in found)
     assert find_licenses(docs.limit(0)).collect() == []
+
+
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+           "any later version.")
+    texts = {
+        "GPL-2.0": gnu.format("General", "2"),
+        "GPL-3.0": gnu.format("General", "3"),
+        "LGPL-2.1": gnu.format("Lesser General", "2.1"),
+        "LGPL-3.0": gnu.format("Lesser General", "3"),
+        "AGPL-3.0": gnu.format("Affero General", "3"),
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+               "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "Licensed under CC0 1.0.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    rows = [*texts.items(), ("both", f"{texts['GPL-2.0']} {texts['AGPL-3.0']}"), ("twice", f"{texts['CC0-1.0']} " * 2)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    expected = [*((name, name) for name in texts), ("both", "GPL-2.0"), ("both", "AGPL-3.0"), *[("twice", "CC0-1.0")] * 2]
+    assert sorted((r.doc_id, r.license) for r in found) == sorted(expected)
