@@ -7,6 +7,10 @@ so their walks agree in most steps.  Sampling a few steps per table gives keys
 under which a window meets the items it resembles; several walks and samples
 bring the recall up.  Every pair found is verified by its exact edit distance.
 
+Long walks spend less time in step, so long items are searched by their parts:
+if the edits of an item are spread over its parts, one part has no more than
+its share of them, and is found as surely as a short item.
+
 Before that, a count bound skips windows that cannot match any item: a window
 within k edits of an item shares all but 2k of its word pairs.
 
@@ -31,21 +35,25 @@ MIN_SIMILARITY = 0.8
 MIN_WORDS = 5
 #: Walks, samples per walk and steps per sample; found 97 of 100 items or more with a fifth of their words edited.
 WALKS, SAMPLES, STEPS = 6, 8, 3
+#: Words of an item that are searched as one part at most.
+PART_WORDS = 60
 #: Characters of benchmark text in one broadcast block.
 BLOCK_CHARS = 20_000_000
 _PAIR_BITS = 23
 
 
 class ItemGroup(NamedTuple):
-    """Items of about one size, which their windows have, too.
+    """Parts of items of about one size, which their windows have, too.
 
-    ``beginnings`` has the first ``size`` words of each member; ``keys`` are
-    the sampled keys in order, and ``rows`` the member each belongs to.
+    ``members`` has the item of each part and ``offsets`` the part's place in
+    it; ``beginnings`` has the first ``size`` words of each part; ``keys`` are
+    the sampled keys in order, and ``rows`` the part each belongs to.
     """
 
     size: int
     edits: int
     members: np.ndarray
+    offsets: np.ndarray
     beginnings: np.ndarray
     keys: np.ndarray
     rows: np.ndarray
@@ -90,20 +98,24 @@ def index_items(ids: list, texts: list[str], similarity: float = MIN_SIMILARITY)
     words = hash_words(data, bounds, FOLDED)
     split = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
     pairs = np.zeros(1 << _PAIR_BITS, bool)
-    sizes: dict[int, list[int]] = {}
+    sizes: dict[int, list[tuple[int, int, int]]] = {}
     for i, item in enumerate(split):
         if len(item) >= MIN_WORDS:
             pairs[roll(item, 2) >> np.uint64(64 - _PAIR_BITS)] = True
-            step = int(np.log(len(item) / MIN_WORDS) / np.log(1.25) + 1e-9)
-            sizes.setdefault(int(MIN_WORDS * 1.25**step), []).append(i)
+            parts = -(-len(item) // PART_WORDS)
+            step = int(np.log(len(item) // parts / MIN_WORDS) / np.log(1.25) + 1e-9)
+            edits = _allowed(len(item), similarity) // parts
+            sizes.setdefault(int(MIN_WORDS * 1.25**step), []).extend(
+                (i, part * len(item) // parts, edits) for part in range(parts)
+            )
     groups = []
-    for size, members in sorted(sizes.items()):
-        edits = max(_allowed(len(split[i]), similarity) for i in members)
-        beginnings = np.stack([split[i][:size] for i in members])
+    for size, parts in sorted(sizes.items()):
+        members, offsets, edits = np.array(parts).T
+        beginnings = np.stack([split[i][at : at + size] for i, at, _ in parts])
         keys = sampled_walks(beginnings)
         rows = np.repeat(np.arange(len(members)), keys.shape[1])
         order = np.argsort(keys, axis=None, kind="stable")
-        groups.append(ItemGroup(size, edits, np.array(members), beginnings, keys.ravel()[order], rows[order]))
+        groups.append(ItemGroup(size, int(edits.max()), members, offsets, beginnings, keys.ravel()[order], rows[order]))
     return Benchmark(ids, split, pairs, groups)
 
 
@@ -133,7 +145,7 @@ def search(
     text_of = owners(words)
     shared = benchmark.pairs[roll(words.hashes, 2) >> np.uint64(64 - _PAIR_BITS)]
     before = np.append(0, np.cumsum(shared))
-    found = []
+    hits = []
     for group in benchmark.groups:
         inside = window_starts(words, group.size)
         at = np.arange(len(inside))
@@ -143,14 +155,17 @@ def search(
         _, first, which = np.unique(roll(words.hashes, group.size, starts), return_index=True, return_inverse=True)
         order = np.argsort(which, kind="stable")
         edges = np.searchsorted(which[order], np.arange(len(first) + 1))
-        begin, item = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        begin, part = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for some in np.array_split(np.arange(len(first)), len(first) // 10_000 + 1):
             window, row = _resembling(words.hashes[starts[first[some]][:, None] + np.arange(group.size)], group)
             same, repeats = _ranges(edges[some[window]], edges[some[window] + 1])
             begin.append(starts[order[same]])
-            item.append(np.repeat(group.members[row], repeats))
-        found += _verified(np.concatenate(begin), np.concatenate(item), words, text_of, benchmark, similarity)
-    return found
+            part.append(np.repeat(row, repeats))
+        at, row = np.concatenate(begin), np.concatenate(part)
+        hits.append((text_of[at], at - group.offsets[row], group.members[row]))
+    if not hits:
+        return []
+    return list(_verified(*(np.concatenate(column) for column in zip(*hits)), words, benchmark, similarity))
 
 
 def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,20 +189,20 @@ def _resembling(windows: np.ndarray, group: ItemGroup) -> tuple[np.ndarray, np.n
 
 
 def _verified(
-    begin: np.ndarray, item: np.ndarray, words: Words, text_of: np.ndarray, benchmark: Benchmark, similarity: float
+    text: np.ndarray, begin: np.ndarray, item: np.ndarray, words: Words, benchmark: Benchmark, similarity: float
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """Align each item once with every stretch of neighbouring starts, and keep what is close enough."""
-    order = np.lexsort((begin, item))
-    begin, item = begin[order], item[order]
-    text = text_of[begin]
+    order = np.lexsort((begin, text, item))
+    text, begin, item = text[order], begin[order], item[order]
     length = np.array([len(w) for w in benchmark.words])[item]
     apart = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (begin[1:] - begin[:-1] > length[1:] // 2)
     edges = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(begin)]]) if len(begin) else np.zeros(1, int)
     for a, b in zip(edges, edges[1:]):
         wanted, of = benchmark.words[item[a]], text[a]
         slack = _allowed(len(wanted), similarity)
-        low = max(begin[a] - slack, words.first[of])
-        high = min(begin[b - 1] + len(wanted) + 2 * slack, words.first[of + 1])
+        shift = slack if len(wanted) > PART_WORDS else 0  # edits before a part move it
+        low = max(begin[a] - slack - shift, words.first[of])
+        high = min(begin[b - 1] + len(wanted) + 2 * slack + shift, words.first[of + 1])
         edits, start, end = closest(wanted, words.hashes[low:high])
         if edits <= slack:
             offset = low - words.first[of]

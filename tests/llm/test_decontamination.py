@@ -61,3 +61,16 @@ def test_recall_on_edited_items_and_clean_documents(spark):
     assert {r.doc_id for r in kept.collect()} == {d[0] for d in docs} - {r.doc_id for r in rows}
     assert find_benchmark_passages(table, benchmark.limit(0)).collect() == []
     assert find_benchmark_passages(table.limit(0), benchmark).collect() == []
+
+
+def test_recall_on_long_items(spark):
+    rng = random.Random(5)
+    prose = lambda n: [f"word{rng.randrange(9000)}" for _ in range(n)]
+    items = [prose(size) for size in (200, 500, 1000) for _ in range(20)]
+    docs = [(i, " ".join(prose(50) + edited(rng, item, int(0.2 * len(item))) + prose(50))) for i, item in enumerate(items)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in find_benchmark_passages(table, benchmark).collect()]
+    assert len(found) == len(set(found)) and all(doc == item for doc, item in found)
+    for size in range(3):
+        assert sum(doc // 20 == size for doc, _ in found) >= 19
