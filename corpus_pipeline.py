@@ -27,8 +27,13 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: without text, or without a letter."""
+    """Drop documents in no recognisable language: without text, or without a letter.
+
+    Where no labelled text teaches a language, every text with a letter stays.
+    """
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(spark, F.col("text"), model)["lang"] != UNKNOWN)
 
 
