@@ -10,7 +10,8 @@ short phrases inside them: equal runs hold equal phrases and meet in one
 group, and neighbouring runs mostly share the phrase and travel together.
 Each task first reduces equal runs of its own texts to the smallest document,
 so a passage that a third of all documents contain sends one entry per slice
-of text instead of one per document.
+of text instead of one per document.  The other entries are later copies for
+certain; they are dealt by document, so no group grows with a common passage.
 """
 
 from __future__ import annotations
@@ -53,30 +54,36 @@ def _by_group(group: np.ndarray, groups: int, *columns: np.ndarray) -> list[pa.A
     return [ragged(c[order], offsets) for c in columns]
 
 
+def _dealt_runs(batches: Iterable[pa.RecordBatch], window: int, phrase: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """Runs to compare, dealt by their phrase, and known later copies, dealt by their document."""
+    for rows, data, bounds in slices(batches):
+        words = hash_words(data, bounds)
+        inside = window_starts(words, window)
+        if not inside.any():
+            continue
+        runs = roll(words.hashes, window)[inside].view(np.int64)
+        phrases = _smallest(roll(words.hashes, phrase), window - phrase + 1)[inside]
+        group = (mix(phrases) % np.uint64(groups)).astype(np.int32)
+        ids = rows.column("key").to_numpy()[owners(words)[: len(inside)][inside]]
+        later = _later_copies(runs, ids)
+        kept = ~later
+        kept[kept] = _first_of_each(runs[kept])
+        found = _by_group(group[kept], groups, runs[kept], ids[kept])
+        document = (mix(ids[later].view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+        again = _by_group(document, groups, runs[later], ids[later])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(groups, dtype=np.int32)), *found, *again],
+            ["part", "runs", "ids", "later_runs", "later_ids"],
+        )
+
+
 def repeated_runs(docs: DataFrame, window: int, phrase: int = 5) -> DataFrame:
     """One row per document with the hashes of its runs that a smaller id also has: key, hashes."""
     groups = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     phrase = min(phrase, window)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in slices(batches):
-            words = hash_words(data, bounds)
-            inside = window_starts(words, window)
-            if not inside.any():
-                continue
-            runs = roll(words.hashes, window)[inside].view(np.int64)
-            phrases = _smallest(roll(words.hashes, phrase), window - phrase + 1)[inside]
-            group = (mix(phrases) % np.uint64(groups)).astype(np.int32)
-            ids = rows.column("key").to_numpy()[owners(words)[: len(inside)][inside]]
-            later = _later_copies(runs, ids)
-            kept = ~later
-            kept[kept] = _first_of_each(runs[kept])
-            found = _by_group(group[kept], groups, runs[kept], ids[kept])
-            again = _by_group(group[later], groups, runs[later], ids[later])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(groups, dtype=np.int32)), *found, *again],
-                ["part", "runs", "ids", "later_runs", "later_ids"],
-            )
+        return _dealt_runs(batches, window, phrase, groups)
 
     def compare(table: pa.Table) -> pa.Table:
         column = lambda name: table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)

@@ -2,7 +2,9 @@
 
 import random
 
-from salesmart.llm.substring_dedup import remove_repeated_passages
+import pyarrow as pa
+
+from salesmart.llm.substring_dedup import _dealt_runs, remove_repeated_passages
 
 
 def brute_force(rows, window):
@@ -50,3 +52,12 @@ def test_exact_copies_and_empty_table(spark):
     found = result(spark, [(i, text, "x", 1) for i in range(300)], 13, partitions=5)
     assert [r[2] for r in found] == [0] + [20] * 299
     assert result(spark, [], 13) == []
+
+
+def test_copies_of_a_common_passage_are_spread_over_the_groups():
+    text = " ".join(f"w{k}" for k in range(13))
+    docs = pa.RecordBatch.from_pydict({"key": list(range(3000)), "text": [text] * 3000})
+    (dealt,) = _dealt_runs([docs], 13, 5, 30)
+    assert sum(len(ids) for ids in dealt.column("ids").to_pylist()) == 1
+    sizes = [len(ids) for ids in dealt.column("later_ids").to_pylist()]
+    assert sum(sizes) == 2999 and max(sizes) < 200
