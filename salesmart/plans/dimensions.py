@@ -166,6 +166,21 @@ def load_dimensions(
     return {name: publish_dimension(store, spec, tables[name]) for name, spec in specs.items()}
 
 
+def add_new_members(store: TableStore, rows: DataFrame, specs: dict[str, DimensionSpec]) -> None:
+    """Add the members of ``rows`` that the stored dimensions lack; known members keep all their values."""
+    currents = {name: store.read(name) for name in specs}
+    stored = reduce(
+        DataFrame.unionByName,
+        [currents[name].select(F.lit(name).alias("_dim"), F.col(spec.business_key).alias("_key")) for name, spec in specs.items()],
+    )
+    members = materialize(stacked_members(rows, specs).join(stored, ["_dim", "_key"], "left_anti"))
+    missing = {row[0] for row in members.select("_dim").distinct().collect()}
+    if missing:
+        changed = {name: spec for name, spec in specs.items() if name in missing}
+        for name, table in key_members(members, currents, changed).items():
+            publish_dimension(store, specs[name], table)
+
+
 def load_dimension(store: TableStore, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Create the dimension on first load, otherwise upsert into the stored one."""
     return load_dimensions(store, rows, {spec.name: spec})[spec.name]

@@ -18,9 +18,11 @@ FACT = "fact_sales"
 FACT_KEYS = ["dim_branch_key", "dim_model_key", "dim_dealer_key", "dim_date_key"]
 
 
-def resolve_keys(silver: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+def resolve_keys(silver: DataFrame, dimensions: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     """Left-join each dimension on its business key; the row count is unchanged.
 
+    ``keep`` names further columns to carry along.
+
     Each dimension holds a business key once, so no join multiplies rows.  No
     broadcast is forced: a dimension whose stored size is under Spark's
     broadcast threshold is broadcast by the planner, and adaptive execution
@@ -33,7 +35,17 @@ def resolve_keys(silver: DataFrame, dimensions: dict[str, DataFrame]) -> DataFra
         spec = DIMENSIONS[role]
         lookup = dimensions[role].select(spec.business_key, spec.surrogate_key)
         fact = fact.join(lookup, spec.business_key, "left")
-    return fact.select(*FACT_COLUMNS)
+    return fact.select(*FACT_COLUMNS, *keep)
+
+
+def readable_fact(fact: DataFrame, dimensions: dict[str, DataFrame], *columns: str) -> DataFrame:
+    """The fact's measures with its members' business keys and attributes in place of surrogate keys.
+
+    ``columns`` chooses and orders the result; a NULL surrogate key gives NULLs.
+    """
+    for role, spec in DIMENSIONS.items():
+        fact = fact.join(dimensions[role], spec.surrogate_key, "left")
+    return fact.select(*columns)
 
 
 def overwrite_fact(store: TableStore, fact: DataFrame) -> DataFrame:
