@@ -160,6 +160,60 @@ def units_by_branch_year(
     return _run(writer, checkpoint, available_now)
 
 
+UNITS_BY_BRANCH_ID_YEAR = "units_by_branch_id_year"
+
+
+def units_by_branch_id_year(
+    stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True, combine_every: int = 50
+) -> StreamingQuery:
+    """Keep total units and the latest name per (year, branch_id); each batch writes only the rows it changed.
+
+    A year's state holds its total and its latest name with the period of that
+    name.  Every ``combine_every`` batches, all rows so far are written together,
+    and reading starts there.  A replayed batch replaces its own rows.  Read the
+    report with :func:`read_units_by_branch_id_year`.
+    """
+    totals = (
+        unique_lines(stream)
+        .where(F.col("date_id").isNotNull() & F.col("branch_id").isNotNull())
+        .groupBy("year", "branch_id")
+        .agg(F.sum("units_sold").cast("long").alias("total_units"), F.max(F.struct("date_id", "branch_name")).alias("named"))
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        kind = "changed"
+        if batch_id % combine_every == combine_every - 1:
+            kind, earlier = "whole", _branch_year_rows(store, before=batch_id)
+            batch = batch if earlier is None else earlier.unionByName(batch)
+        store.write(f"{UNITS_BY_BRANCH_ID_YEAR}/{batch_id:010d}_{kind}", batch)
+
+    return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def _branch_year_rows(store: TableStore, before: int | None = None) -> DataFrame | None:
+    """The last row written for every branch id and year, by batches earlier than ``before``."""
+    written = [name for name in store.children(UNITS_BY_BRANCH_ID_YEAR) if store.exists(name)]
+    if before is not None:
+        written = [name for name in written if int(name.rsplit("/", 1)[1].split("_")[0]) < before]
+    whole = [at for at, name in enumerate(written) if name.endswith("_whole")]
+    paths = [store.current_location(name) for name in written[whole[-1] if whole else 0 :]]
+    if not paths:
+        return None
+    rows = store.spark.read.parquet(*paths)
+    last = F.max_by(F.struct("total_units", "named", "batch"), "batch").alias("last")
+    return rows.groupBy("year", "branch_id").agg(last).select("year", "branch_id", "last.*")
+
+
+def read_units_by_branch_id_year(store: TableStore) -> DataFrame | None:
+    """The current report: total units per year and branch id, all years under the branch's latest name."""
+    rows = _branch_year_rows(store)
+    if rows is None:
+        return None
+    names = rows.groupBy("branch_id").agg(F.max("named").alias("latest"))
+    return rows.join(names, "branch_id").select("year", "branch_id", F.col("latest.branch_name").alias("branch_name"), "total_units")
+
+
 def sales_by_landing_hour(
     stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
