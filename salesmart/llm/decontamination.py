@@ -25,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,10 @@ from salesmart.llm.words import FOLDED, Words, hash_words, mix, owners, roll, sl
 from salesmart.sources.tables import read_table
 
 MIN_SIMILARITY = 0.8
-MIN_WORDS = 5
+#: Items of four words must occur exactly; shorter ones would match ordinary text.
+MIN_WORDS = 4
+#: Scripts written without spaces: Thai to Khmer, kana, Han and their extensions. Each character counts as a word.
+_UNSPACED = r"([\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
 #: Walks, samples per walk and steps per sample; found 97 of 100 items or more with a fifth of their words edited.
 WALKS, SAMPLES, STEPS = 6, 8, 3
 #: Words of an item that are searched as one part at most.
@@ -92,9 +96,20 @@ def sampled_walks(windows: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    """Put spaces around the characters of scripts that have none."""
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \1 ") if pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py() else texts
+
+
+def _spaced_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the rows with the bytes and bounds of their spaced texts."""
+    for part, _, _ in slices(batches, column):
+        yield part, *text_bytes(_spaced(part.column(column)))
+
+
 def index_items(ids: list, texts: list[str], similarity: float = MIN_SIMILARITY) -> Benchmark:
-    """Prepare items for the search; items under five words would match ordinary text and are left out."""
-    data, bounds = text_bytes(pa.array(texts, pa.string()))
+    """Prepare items for the search; those under four words are left out."""
+    data, bounds = text_bytes(_spaced(pa.array(texts, pa.string())))
     words = hash_words(data, bounds, FOLDED)
     split = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
     pairs = np.zeros(1 << _PAIR_BITS, bool)
@@ -203,10 +218,16 @@ def _verified(
         shift = slack if len(wanted) > PART_WORDS else 0  # edits before a part move it
         low = max(begin[a] - slack - shift, words.first[of])
         high = min(begin[b - 1] + len(wanted) + 2 * slack + shift, words.first[of + 1])
-        edits, start, end = closest(wanted, words.hashes[low:high])
-        if edits <= slack:
-            offset = low - words.first[of]
-            yield int(of), int(item[a]), int(offset + start), int(offset + end), edits
+        stretches = [(low, high)]
+        while stretches:  # copies may follow each other, so what lies beside a match is searched, too
+            low, high = stretches.pop()
+            if high - low < len(wanted) - slack:
+                continue
+            edits, start, end = closest(wanted, words.hashes[low:high])
+            if edits <= slack:
+                offset = low - words.first[of]
+                yield int(of), int(item[a]), int(offset + start), int(offset + end), edits
+                stretches += [(low, low + start), (low + end, high)]
 
 
 def benchmark_blocks(
@@ -229,7 +250,8 @@ def find_benchmark_passages(
     """One row per passage of a document that lies within the allowed edits of a benchmark item.
 
     Words are compared without case and punctuation; an item of n words may
-    differ in n * (1 - similarity) words.  Returns the document's id,
+    differ in n * (1 - similarity) words.  In scripts without spaces every
+    character is a word.  Items under four words are not searched.  Returns the document's id,
     ``item_id``, ``start`` and ``end`` (word positions, end exclusive) and
     ``edits``.  Null and empty texts match nothing; repeated documents or
     items each give their rows.  Other columns are ignored.
@@ -242,7 +264,7 @@ def find_benchmark_passages(
         shared = spark.sparkContext.broadcast(block)
 
         def match(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for part, data, bounds in slices(batches):
+            for part, data, bounds in _spaced_slices(batches, "text"):
                 found = search(data, bounds, shared.value, similarity)
                 if found:
                     text, item, start, end, edits = zip(*found)
@@ -267,7 +289,7 @@ def drop_contaminated(
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def keep(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for part, data, bounds in slices(batches, text_column):
+            for part, data, bounds in _spaced_slices(batches, text_column):
                 hit = np.zeros(part.num_rows, bool)
                 hit[[m[0] for m in search(data, bounds, shared.value, similarity)]] = True
                 yield part.filter(pa.array(~hit))

@@ -44,6 +44,14 @@ http://spam-mail.test/list http://seo-spam.test/links http://link-farm.test/en/6
 http://ads-click.test/go http://pop-ads.test/banner http://ads-server.test/en/2 http://track-user.test/pixel
 http://click-track.test/t http://free-money.test/win http://free-prizes.test/claim http://win-iphone.test/en/9
 http://cheap-replica.test/shop http://cheap-loans.test/apply http://free-slots.test/spin http://adult-cams.test/en/1 http://spam-offers.test/en/3 http://bulk-spam.test/
+http://spam-links.test/en/4 http://spam-bot.test/post http://web-spam.test/de/2 http://www.spam-blast.test/send http://comment-spam.test/fr/1
+http://casino-vip.test/en/8 http://night-casino.test/ http://bets-today.test/live http://adult-tube.test/fr/2 http://pills-direct.test/en/6
+http://spam-depot.test/en/42 http://m.spam-lists.test/en/57 http://www.casino-star.test/en/61 http://poker-club.test/de/24 http://lucky-bets.test/en/38
+http://meds-express.test/fr/73 http://adult-photos.test/en/19 http://banner-ads.test/es/85 http://cheap-watches.test/en/90 http://free-spins.test/en/26
+http://spam-world.test/en/11 http://spam-city.test/de/22 http://www.spam-host.test/en/33 http://spam-zone.test/fr/44 http://spam-forum.test/en/55
+http://bets-king.test/en/66 http://www.casino-king.test/en/77 http://football-bets.test/es/88 http://live-casino.test/en/99 http://live-poker.test/en/10
+http://adult-zone.test/en/21 http://adult-videos.test/de/32 http://pills-shop.test/en/43 http://cheap-pharmacy.test/en/54 http://free-ringtones.test/en/65
+http://click-ads.test/en/76 http://free-gifts.test/fr/87 http://jackpot-slots.test/en/98 http://cheap-tablets.test/en/12 http://payday-loans.test/en/23
 """
 ALLOWED_EXAMPLES = """
 http://library.test/books http://www.museum.test/en/12 http://news.test/world http://blog.gardens.test/en/4
@@ -58,6 +66,10 @@ http://www.lighthouse.test/en/70 http://bakery.test/menu http://blog.runners.tes
 http://www.teachers.test/es/92 http://bicycles.test/repair http://m.authors.test/en/13 http://forest.test/trees
 http://www.tractor.test/en/24 http://tracks.test/hiking http://freedom.test/essays http://www.window.test/glass
 http://better.test/writing http://m.gardeners.test/en/35 http://winter.test/snow http://alphabet.test/letters
+http://concerts.test/en/16 http://www.choirs.test/en/27 http://archives.test/de/38 http://chestnuts.test/en/49 http://streets.test/en/50
+http://www.kitchens.test/en/61 http://bridges.test/fr/72 http://strategy.test/en/83 http://blog.pottery.test/en/94 http://orchards.test/en/15
+http://m.railways.test/en/26 http://sculpture.test/es/37 http://astronomy.test/en/48 http://volunteers.test/en/59 http://dancing.test/en/60
+http://www.teaching.test/en/71 http://geography.test/en/82 http://blog.sailing.test/en/93 http://grammar.test/de/14 http://www.insects.test/en/25
 """
 
 

@@ -74,3 +74,16 @@ def test_recall_on_long_items(spark):
     assert len(found) == len(set(found)) and all(doc == item for doc, item in found)
     for size in range(3):
         assert sum(doc // 20 == size for doc, _ in found) >= 19
+
+
+def test_short_unspaced_and_repeated_items(spark):
+    items = [(0, "Which planet is largest?"), (1, "人工智能正在改变我们的世界"), (2, "one two three four five six seven eight nine ten"), (3, "only three words")]
+    docs = [
+        (0, "He asked: which planet is LARGEST, and left."), (1, "which planet was largest"), (2, "有人说人工智能正在改变我们的世界。真的吗"),
+        (3, "人工智能改变了我们的生活方式"), (4, ("one two three four five six seven eight nine ten. " * 3)), (5, "only three words"),
+    ]
+    found = find_benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1), (4, 2), (4, 2), (4, 2)]
+    assert sorted(r.start for r in found if r.doc_id == 4) == [0, 10, 20]
