@@ -20,10 +20,18 @@ from salesmart.session import fresh_run_dir
 from salesmart.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, as ids may repeat or be missing.
+
+    The stored documents are read in the same order every time, so the
+    numbers are the same wherever they are used.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is among the chosen; those without an id stay together."""
-    chosen = chosen.select(F.col("doc_id").alias("_chosen"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen"]), "left_semi")
+    """The documents whose row number is among the chosen."""
+    return docs.join(chosen.select("_row"), "_row", "left_semi").drop("_row")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,22 +46,24 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    """Keep the last row of each group of equal texts; null counts as empty text."""
+    docs = _numbered(docs)
+    return _only(docs, exact_duplicates(docs, id_column="_row").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _only(docs, near_duplicates(docs).where("doc_id <=> component_id"))
+    """Keep the first row of each group of near copies; all texts without words are copies of each other."""
+    docs = _numbered(docs)
+    return _only(docs, near_duplicates(docs, id_column="_row").where("_row = component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of the benchmark."""
+    """Drop documents that contain a passage of the benchmark; null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the remaining documents and check that they decode exactly."""
+    """Encode the remaining documents and check that they decode exactly; a null text has null pieces."""
     return tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 

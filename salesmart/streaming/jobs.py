@@ -242,8 +242,9 @@ def revenue_by_sale_day(
 
     A day is emitted once the watermark on the sale date passes its end plus
     the allowance; rows for a closed day arrive too late and are dropped.  A
-    sale dated more than ``days_ahead`` after its own landing is a mistake of
-    the sender: it is left out, so that it cannot close the days before it.
+    sale dated more than ``days_ahead`` after its own landing would close the
+    days before it, so :func:`sales_dated_ahead` holds such sales until their own
+    day closes.  Read both together with :func:`read_revenue_by_sale_day`.
     """
     valid = trim_text(stream).where(passes_rules()).where(
         sale_date() <= F.date_add(F.to_date("landed_at"), days_ahead)
@@ -260,6 +261,27 @@ def revenue_by_sale_day(
     return _run(writer, checkpoint, available_now)
 
 
+def sales_dated_ahead(
+    stream: DataFrame, output_dir: str, checkpoint: str, days_ahead: int = 31, available_now: bool = True
+) -> StreamingQuery:
+    """Hold the valid sales dated more than ``days_ahead`` after their landing: sale_date, revenue."""
+    ahead = trim_text(stream).where(passes_rules()).where(sale_date() > F.date_add(F.to_date("landed_at"), days_ahead))
+    held = unique_lines(ahead).select(sale_date().alias("sale_date"), "revenue")
+    return _run(held.writeStream.outputMode("append").format("parquet").option("path", output_dir), checkpoint, available_now)
+
+
+def read_revenue_by_sale_day(spark: SparkSession, output_dir: str, ahead_dir: str) -> DataFrame:
+    """Revenue and sales of all closed days, including the sales that were dated ahead."""
+    closed = spark.read.schema("sale_date date, revenue long, sales long").parquet(output_dir)
+    held = spark.read.schema("sale_date date, revenue long").parquet(ahead_dir)
+    due = held.where(F.col("sale_date") <= closed.agg(F.max("sale_date")).scalar())
+    return (
+        closed.unionByName(due.withColumn("sales", F.lit(1).cast("long")))
+        .groupBy("sale_date")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("sales").alias("sales"))
+    )
+
+
 # --- de-duplication and validation ------------------------------------------
 
 

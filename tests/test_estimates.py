@@ -20,7 +20,7 @@ def test_forecast_beats_seasonal_naive_on_held_out_months(spark, odd):
     raw = spark.read.parquet(f"{odd}/raw_sales.parquet")
     forecast = models.forecast_category_units_job(spark, odd)
     assert forecast.count() > 0
-    sales = valid_sales(raw).withColumn("model_category", model_category("model_id"))
+    sales = valid_sales(raw, "model_id", "year", "month", "units_sold").withColumn("model_category", model_category("model_id"))
     actual = sales.groupBy("model_category", "year", "month").agg(F.sum("units_sold").alias("actual"))
     naive = actual.select("model_category", (F.col("year") + 1).alias("year"), "month",
                           F.col("actual").alias("naive"))

@@ -123,6 +123,17 @@ def test_a_far_future_sale_closes_no_day(spark, tmp_path):
     assert sorted(days) == ["2021-01-01", "2021-01-02"]
 
 
+def test_a_sale_dated_ahead_counts_when_its_day_closes(spark, tmp_path):
+    batches = [[_sale(1, 1, 2021, "a", "2021-01-01 09:00:00"), _sale(1, 3, 2021, "b", "2021-01-01 09:00:00"), _sale(1, 1, 2099, "c", "2021-01-01 09:00:00")],
+               [_sale(1, 3, 2021, "d", "2021-03-01 09:00:00")], [_sale(1, 5, 2021, "e", "2021-05-01 09:00:00")]]
+    stream = _landed_stream(spark, tmp_path / "source", batches, SALE)
+    out, ahead = str(tmp_path / "out"), str(tmp_path / "ahead")
+    streaming.sales_dated_ahead(stream, ahead, str(tmp_path / "checkpoint_ahead")).awaitTermination()
+    streaming.revenue_by_sale_day(stream, out, str(tmp_path / "checkpoint")).awaitTermination()
+    days = {str(r.sale_date): (r.revenue, r.sales) for r in streaming.read_revenue_by_sale_day(spark, out, ahead).collect()}
+    assert days == {"2021-01-01": (10, 1), "2021-03-01": (20, 2)}
+
+
 def test_valid_and_failing_rows_are_split(spark, tmp_path):
     batches = [[_sale(1, 1, 2021, "a", "2021-01-01 09:00:00"), _sale(1, 1, 2021, "b", "2021-01-01 09:00:00", units=0)]]
     store = TableStore(spark, str(tmp_path / "results"))
