@@ -1,7 +1,7 @@
 """Token counts of documents without tokenizing each of them.
 
-The tokenizers meant here drop white space, so the words between it are
-pre-tokens that never share a piece.  Each distinct pre-token of the corpus is
+The tokenizers meant here drop white space and cut words from the punctuation
+behind them, so pre-tokens that are cut there never share a piece.  Each distinct pre-token of the corpus is
 split into pieces once.  A document's count is the sum of its pre-tokens'
 frequencies times their numbers of pieces, so no document's ids ever exist.
 
@@ -13,6 +13,7 @@ pre-tokens to the join.  None of those can be hot.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -26,22 +27,28 @@ from salesmart.session import materialize
 from salesmart.sources.tables import read_table
 
 #: Pre-tokens whose piece counts every task holds, and the most bytes one of them may have.
-COMMON = 1 << 17
+COMMON = 1 << 19
 COMMON_BYTES = 256
 _SLICE_BYTES = 16 << 20
+_WORD_END = re.compile(rb"(?<=[A-Za-z])(?=[.,;:!?])")
 
 
 def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer in a JSON file; refuses one that makes tokens of white space."""
+    """The tokenizer in a JSON file; refuses one whose tokens span white space or the end of a word."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if tokenizer.encode("a \n\t a", add_special_tokens=False).ids != 2 * tokenizer.encode("a", add_special_tokens=False).ids:
-        raise ValueError(f"{path} does not drop white space, so its words cannot be counted one by one")
+    whole, *parts = [tokenizer.encode(text, add_special_tokens=False).ids for text in ("com \n\t .com", "com", ".", "com")]
+    if whole != sum(parts, []) or whole != tokenizer.encode("com.com", add_special_tokens=False).ids:
+        raise ValueError(f"{path} does not end its tokens where words end, so they cannot be counted one by one")
     return tokenizer
 
 
+def _pretokens(text: bytes | None) -> list[bytes]:
+    return _WORD_END.sub(b" ", text or b"").split()
+
+
 def pretokens(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Every distinct pre-token of the corpus and how often it occurs: pretoken (binary), uses."""
 
@@ -49,7 +56,7 @@ def pretokens(docs: DataFrame, text_column: str = "text") -> DataFrame:
         for part, _, _ in slices(batches, limit=_SLICE_BYTES):
             uses: Counter[bytes] = Counter()
             for text in part.column("text").to_pylist():
-                uses.update((text or b"").split())
+                uses.update(_pretokens(text))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(uses.keys(), pa.binary()), pa.array(uses.values(), pa.int64())], ["pretoken", "uses"]
             )
@@ -71,6 +78,25 @@ def with_pieces(found: DataFrame, tokenizer_file: str) -> DataFrame:
     return found.mapInArrow(split, "pretoken binary, uses long, pieces long")
 
 
+def frequent_pieces(known: DataFrame, common: int) -> dict[bytes, int]:
+    """Numbers of pieces of the most frequent pre-tokens, ``common`` at most and none of them long.
+
+    Pre-tokens are ranked by levels of use, so that only a count per level is
+    needed to find those that fit.
+    """
+    ranked = known.where(F.length("pretoken") <= COMMON_BYTES).withColumn("level", F.floor(F.log2("uses") * 16))
+    lowest, room = None, common
+    for level, size in sorted(ranked.groupBy("level").count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            break
+        lowest = level
+    if lowest is None:
+        return {}
+    table = ranked.where(F.col("level") >= lowest).select("pretoken", "pieces").toArrow()
+    return dict(zip(table.column("pretoken").to_pylist(), table.column("pieces").to_pylist()))
+
+
 def token_counts(
     docs: DataFrame,
     tokenizer_file: str,
@@ -85,10 +111,7 @@ def token_counts(
     without an id each get a row of their own; other columns are ignored.
     """
     known = materialize(with_pieces(pretokens(docs, text_column), tokenizer_file))
-    frequent = known.where(F.length("pretoken") <= COMMON_BYTES).orderBy(F.desc("uses"), "pretoken").limit(common)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {bytes(row.pretoken): row.pieces for row in frequent.select("pretoken", "pieces").collect()}
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_pieces(known, common))
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")
     )
@@ -100,7 +123,7 @@ def token_counts(
             at, words, times, size = [], [], [], []
             for place, (row, text) in enumerate(zip(part.column("row").to_pylist(), part.column("text").to_pylist())):
                 sure, rare = 0, []
-                for word, uses in Counter((text or b"").split()).items():
+                for word, uses in Counter(_pretokens(text)).items():
                     if word in pieces:
                         sure += pieces[word] * uses
                     else:
