@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
@@ -48,6 +49,7 @@ _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 _STRETCH = re.compile(r" [^ ]*+(?:(?<=\s) [^ ]*+)*+")
 #: Stretches whose alignment a task remembers.
 _REMEMBERED = 200_000
+_FEW_LINKS = 64
 #: Ids with their bits in reverse, so that the leading bits deal neighbouring ids to different parts.
 _REVERSED = np.array([int(f"{i:016b}"[::-1], 2) for i in range(1 << 16)], np.uint32)
 
@@ -113,16 +115,22 @@ class Aligner:
                 b_end += len(b_bytes[b[b_to]])
                 b_to += 1
             if a_end == b_end:
-                left, right = a[a_from:a_to], b[b_from:b_to]
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                often = Counter(right).items()
-                for i, n in Counter(left).items():
-                    for j, m in often:
-                        pairs.append(i << 16 | j)
-                        times.append(n * m)
+                if a_to - a_from == b_to - b_from == 1:
+                    groups.append(f"{token}|{b[b_from]}")
+                    pairs.append(token << 16 | b[b_from])
+                    times.append(1)
+                else:
+                    left, right = a[a_from:a_to], b[b_from:b_to]
+                    groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+                    # long groups repeat their tokens, and all their links one by one could be too many
+                    many = len(left) * len(right) > _FEW_LINKS
+                    left, right = [Counter(side).items() if many else [(i, 1) for i in side] for side in (left, right)]
+                    for i, n in left:
+                        for j, m in right:
+                            pairs.append(i << 16 | j)
+                            times.append(n * m)
                 a_from, b_from = a_to, b_to
-        packed = np.array([pairs, times], np.uint32)
-        return Aligned(";".join(groups), len(a), len(b), len(groups), packed[0].tobytes(), packed[1].tobytes())
+        return Aligned(";".join(groups), len(a), len(b), len(groups), array("I", pairs).tobytes(), array("I", times).tobytes())
 
 
 def _pack(*columns: np.ndarray) -> bytes:
