@@ -13,6 +13,7 @@ SALE = "branch_id string, dealer_id string, model_id string, revenue long, units
 
 STREAMS = {
     "dedupe_content": lambda stream, root, checkpoint: streaming.dedupe_content(stream, f"{root}/out", checkpoint),
+    "revenue_by_sale_day": lambda stream, root, checkpoint: streaming.revenue_by_sale_day(stream, f"{root}/out", checkpoint),
 }
 
 
