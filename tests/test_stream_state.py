@@ -15,6 +15,7 @@ STREAMS = {
     "dedupe_content": lambda stream, root, checkpoint: streaming.dedupe_content(stream, f"{root}/out", checkpoint),
     "revenue_by_sale_day": lambda stream, root, checkpoint: streaming.revenue_by_sale_day(stream, f"{root}/out", checkpoint),
     "sales_by_landing_hour": lambda stream, root, checkpoint: streaming.sales_by_landing_hour(stream, TableStore(stream.sparkSession, f"{root}/out"), checkpoint),
+    "units_by_branch_year": lambda stream, root, checkpoint: streaming.units_by_branch_year(stream, TableStore(stream.sparkSession, f"{root}/out"), checkpoint),
 }
 
 
