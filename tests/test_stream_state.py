@@ -11,11 +11,18 @@ SALE = "branch_id string, dealer_id string, model_id string, revenue long, units
        "month int, year int, branch_name string, dealer_name string, product_name string, file_name string, line_no int, " \
        "landed_at timestamp"
 
+
+def _upsert_dim_branch(stream, store, checkpoint):
+    streaming.seed_branch_dimension(store, stream.sparkSession.sql("SELECT 'A' AS branch_id, 'a' AS branch_name, 1L AS dim_branch_key"))
+    return streaming.upsert_dim_branch(stream, store, checkpoint)
+
+
 STREAMS = {
     "dedupe_content": lambda stream, root, checkpoint: streaming.dedupe_content(stream, f"{root}/out", checkpoint),
     "revenue_by_sale_day": lambda stream, root, checkpoint: streaming.revenue_by_sale_day(stream, f"{root}/out", checkpoint),
     "sales_by_landing_hour": lambda stream, root, checkpoint: streaming.sales_by_landing_hour(stream, TableStore(stream.sparkSession, f"{root}/out"), checkpoint),
     "units_by_branch_year": lambda stream, root, checkpoint: streaming.units_by_branch_year(stream, TableStore(stream.sparkSession, f"{root}/out"), checkpoint),
+    "upsert_dim_branch": lambda stream, root, checkpoint: _upsert_dim_branch(stream, TableStore(stream.sparkSession, f"{root}/out"), checkpoint),
 }
 
 
