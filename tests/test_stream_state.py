@@ -24,6 +24,7 @@ STREAMS = {
     "units_by_branch_year": lambda stream, root, checkpoint: streaming.units_by_branch_year(stream, TableStore(stream.sparkSession, f"{root}/out"), checkpoint),
     "upsert_dim_branch": lambda stream, root, checkpoint: _upsert_dim_branch(stream, TableStore(stream.sparkSession, f"{root}/out"), checkpoint),
     "validate_and_quarantine": lambda stream, root, checkpoint: streaming.validate_and_quarantine(stream, TableStore(stream.sparkSession, f"{root}/out"), checkpoint),
+    "units_by_branch_id_year": lambda stream, root, checkpoint: streaming.units_by_branch_id_year(stream, TableStore(stream.sparkSession, f"{root}/out"), checkpoint),
 }
 
 
