@@ -17,6 +17,11 @@ def test_report_pushes_the_period_filter_and_prunes_columns(spark, sf0001):
     assert "ReadSchema: struct<units_sold:int,date_id:string,year:int,branch_name:string>" in plan
 
 
+def test_lines_are_dealt_out_before_copies_are_dropped(spark, sf0001):
+    for job in (analytics.running_units_by_branch_job,):
+        assert "REPARTITION_BY_COL" in _plan(job(spark, sf0001))
+
+
 JOBS = [
     analytics.branch_revenue_rank_job,
     analytics.top_branches_per_year_job,
