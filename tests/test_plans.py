@@ -18,7 +18,7 @@ def test_report_pushes_the_period_filter_and_prunes_columns(spark, sf0001):
 
 
 def test_lines_are_dealt_out_before_copies_are_dropped(spark, sf0001):
-    for job in (analytics.running_units_by_branch_job,):
+    for job in (analytics.dealer_first_last_sale_job, analytics.running_units_by_branch_job):
         assert "REPARTITION_BY_COL" in _plan(job(spark, sf0001))
 
 
