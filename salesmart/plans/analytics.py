@@ -9,6 +9,7 @@ over all branches or dealers of a year.
 
 from __future__ import annotations
 
+import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,15 +173,17 @@ SELECT branch_id, year, count(DISTINCT dealer_id) AS dealers FROM sales GROUP BY
 
 
 def approx_distinct_dealers_by_branch_year(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct dealers per branch and year.
+    """HyperLogLog estimate of distinct dealers per branch and year.
 
-    The sketch has a fixed size per group, so the hot branch costs no more
-    memory than any other; ``rsd`` is the relative standard deviation.
+    A sketch has a bounded size, so the hot branch costs no more memory than
+    any other, and one of few dealers is small.  Past a fixed number of groups a
+    task sorts its rows and holds one sketch at a time, however many groups there
+    are.  ``rsd`` is the greatest relative standard deviation.
     """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))  # as a power of two
+    sketch = F.hll_sketch_agg("dealer_id", F.lit(min(max(registers, 4), 21)))
     return sales.groupBy("branch_id", "year").agg(
-        F.greatest(F.approx_count_distinct("dealer_id", rsd), F.lit(1)).cast("long").alias(
-            "dealers_estimate"
-        )
+        F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("long").alias("dealers_estimate")
     )
 
 

@@ -22,6 +22,11 @@ def test_lines_are_dealt_out_before_copies_are_dropped(spark, sf0001):
         assert "REPARTITION_BY_COL" in _plan(job(spark, sf0001))
 
 
+def test_dealer_estimates_hold_few_sketches_at_a_time(spark, sf0001):
+    plan = _plan(analytics.approx_distinct_dealers_by_branch_year_job(spark, sf0001))
+    assert "ObjectHashAggregate" in plan
+
+
 JOBS = [
     analytics.branch_revenue_rank_job,
     analytics.top_branches_per_year_job,
