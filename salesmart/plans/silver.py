@@ -45,8 +45,12 @@ def quarantine(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def deduplicate(rows: DataFrame) -> DataFrame:
-    """One row per distinct combination of the eleven landing values, NULL equal to NULL."""
-    return rows.select(*LANDING_COLUMNS).distinct()
+    """One row per distinct combination of the eleven landing values, NULL equal to NULL.
+
+    Few rows repeat, so they are dealt out by value first: a task then holds the
+    rows of its partition, not those of a whole input file.
+    """
+    return rows.select(*LANDING_COLUMNS).repartition(*LANDING_COLUMNS).distinct()
 
 
 def refine_clean(bronze: DataFrame, validated: bool = True, deduplicated: bool = True) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salesmart.plans import analytics, audits, models, warehouse
+from salesmart.plans import analytics, audits, models, quality, warehouse
 
 
 def _plan(df) -> str:
@@ -22,6 +22,10 @@ def test_lines_are_dealt_out_before_copies_are_dropped(spark, sf0001):
         assert "REPARTITION_BY_COL" in _plan(job(spark, sf0001))
 
 
+def test_rows_are_dealt_out_before_repeats_are_dropped(spark, sf0001):
+    assert "REPARTITION_BY_COL" in _plan(quality.deduplicate_sales_job(spark, sf0001))
+
+
 def test_dealer_estimates_hold_few_sketches_at_a_time(spark, sf0001):
     plan = _plan(analytics.approx_distinct_dealers_by_branch_year_job(spark, sf0001))
     assert "ObjectHashAggregate" in plan
