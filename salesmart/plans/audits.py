@@ -168,10 +168,13 @@ def file_row_reconciliation(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     listed = manifest.groupBy("file_name").agg(
         F.max(F.struct("arrived_at", "file_id", "declared_rows")).alias("_entry")
     ).select("file_name", F.col("_entry.declared_rows").alias("declared_rows"), F.lit(True).alias("_listed"))
-    # One pass: rows are first counted per (file, line, landing), which
-    # combines on the map side; files are then summarised from that.
+    # One pass: rows are first counted per (file, line, landing), and files are
+    # then summarised from that.  Nearly all lines are distinct, so they are dealt
+    # out by line first, and a task holds those of its partition only.
     landed = (
-        raw.groupBy("file_name", "line_no", "landed_at")
+        raw.select("file_name", "line_no", "landed_at")
+        .repartition("file_name", "line_no")
+        .groupBy("file_name", "line_no", "landed_at")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy("file_name")
         .agg(

@@ -22,6 +22,10 @@ def test_lines_are_dealt_out_before_copies_are_dropped(spark, sf0001):
         assert "REPARTITION_BY_COL" in _plan(job(spark, sf0001))
 
 
+def test_lines_are_dealt_out_before_files_are_counted(spark, sf0001):
+    assert "REPARTITION_BY_COL" in _plan(audits.file_row_reconciliation_job(spark, sf0001))
+
+
 def test_rows_are_dealt_out_before_repeats_are_dropped(spark, sf0001):
     assert "REPARTITION_BY_COL" in _plan(quality.deduplicate_sales_job(spark, sf0001))
 
