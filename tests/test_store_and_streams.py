@@ -207,3 +207,11 @@ def test_file_stream_loads_each_file_once_across_restarts(spark, tmp_path):
         ("b.csv", "B2", "South", None, "DT00001"),
         ("b.csv", "B3", "West", "Eve", "DT00003"),
     ]
+
+
+def test_totals_take_the_place_of_what_the_table_held(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "results"))
+    store.write("units_by_branch_year", spark.sql("SELECT 2020 AS year, 'Gone' AS branch_name, 5L AS total_units"))
+    stream = _landed_stream(spark, tmp_path / "source", [[_sale(1, 1, 2021, "a", "2021-01-01 09:00:00")]], SALE)
+    streaming.units_by_branch_year(stream, store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [tuple(r) for r in store.read("units_by_branch_year").collect()] == [(2021, "b", 1)]
