@@ -215,3 +215,11 @@ def test_totals_take_the_place_of_what_the_table_held(spark, tmp_path):
     stream = _landed_stream(spark, tmp_path / "source", [[_sale(1, 1, 2021, "a", "2021-01-01 09:00:00")]], SALE)
     streaming.units_by_branch_year(stream, store, str(tmp_path / "checkpoint")).awaitTermination()
     assert [tuple(r) for r in store.read("units_by_branch_year").collect()] == [(2021, "b", 1)]
+
+
+def test_hours_take_the_place_of_what_the_table_held(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "results"))
+    store.write("sales_by_landing_hour", spark.sql("SELECT timestamp '2020-01-01 00:00:00' AS window_start, 1L AS row_count, 5L AS revenue"))
+    stream = _landed_stream(spark, tmp_path / "source", [[_sale(1, 1, 2021, "a", "2021-01-01 09:00:00")]], SALE)
+    streaming.sales_by_landing_hour(stream, store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [(r.row_count, r.revenue) for r in store.read("sales_by_landing_hour").collect()] == [(1, 10)]
