@@ -46,10 +46,17 @@ def stacked_members(rows: DataFrame, specs: dict[str, DimensionSpec]) -> DataFra
     repeated entries on the map side, and the survivor of each member
     (greatest period, then greatest attribute, NULL lowest) is then taken
     over what is left.  Derived attributes are computed from the key.
+
+    Most entries of a large dimension differ, so the rows are dealt out first:
+    a task then holds the entries of its partition, not those of a whole input file.
     """
+    carried = [spec for spec in specs.values() if spec.attribute is not None and not spec.derived]
+    needed = {spec.business_key: None for spec in specs.values()}
+    needed |= {name: None for spec in carried for name in ("date_id", spec.attribute)}
+    rows = rows.select(*needed).repartition(*needed)
 
     def entry(spec: DimensionSpec) -> F.Column:
-        carries = spec.attribute is not None and not spec.derived
+        carries = spec in carried
         return F.struct(
             F.lit(spec.name).alias("_dim"),
             F.col(spec.business_key).cast("string").alias("_key"),

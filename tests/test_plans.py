@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from salesmart.plans import analytics, audits, models, quality, warehouse
+from salesmart.model import DIMENSIONS
+from salesmart.plans import analytics, audits, dimensions, models, quality, warehouse
 
 
 def _plan(df) -> str:
@@ -68,3 +69,8 @@ def test_fact_lookups_are_broadcast_without_a_shuffle_of_silver(spark, sf0001):
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan
+
+
+def test_rows_are_dealt_out_before_members_are_found(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/raw_sales.parquet")
+    assert "REPARTITION_BY_COL" in _plan(dimensions.stacked_members(rows, {"dim_dealer": DIMENSIONS["dealer"]}))
