@@ -298,16 +298,23 @@ def resent_file_duplicates(raw: DataFrame) -> DataFrame:
     (ties to the least name) is the original, and each later file's tuples are
     then checked against the original's by an exact null-safe semi join, so a
     hash collision cannot produce a false match.  No pairs of files are formed.
+    Only the two hashes of a tuple are shuffled to find repeats, not its values.
     """
     cols = CONTENT_COLUMNS
     flags = [F.col(c).isNull() for c in cols]
-    tuples = raw.select("file_name", *cols).distinct()
+    tuples = (
+        raw.select("file_name", F.xxhash64(*cols, *flags).alias("_h1"), F.xxhash64(F.lit("second"), *cols, *flags).alias("_h2"))
+        .repartition("file_name", "_h1", "_h2")
+        .distinct()
+    )
     arrival = raw.groupBy("file_name").agg(F.min("landed_at").alias("_arrival"))
     fingerprints = (
-        tuples.withColumn("_h1", F.xxhash64(*cols, *flags).cast("decimal(38,0)"))
-        .withColumn("_h2", F.xxhash64(F.lit("second"), *cols, *flags).cast("decimal(38,0)"))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2"))
+        tuples.groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
+            F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"),
+        )
         .join(arrival, "file_name")
     )
     originals = fingerprints.groupBy("lines", "_s1", "_s2").agg(

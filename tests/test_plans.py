@@ -74,3 +74,8 @@ def test_fact_lookups_are_broadcast_without_a_shuffle_of_silver(spark, sf0001):
 def test_rows_are_dealt_out_before_members_are_found(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/raw_sales.parquet")
     assert "REPARTITION_BY_COL" in _plan(dimensions.stacked_members(rows, {"dim_dealer": DIMENSIONS["dealer"]}))
+
+
+def test_resent_files_are_found_by_dealing_out_hashes(spark, sf0001):
+    assert "hashpartitioning(file_name#" in (plan := _plan(audits.resent_file_duplicates_job(spark, sf0001)))
+    assert "REPARTITION_BY_COL" in plan
