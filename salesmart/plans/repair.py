@@ -20,6 +20,7 @@ from salesmart.sources.store import TableStore
 from salesmart.sources.tables import read_table
 
 VALID = "valid_sales"
+LINES = "landed_lines"
 #: Columns that can be filled, in the order in which ``repaired`` names them.
 REPAIRABLE = ["branch_id", "dealer_id", "branch_name", "dealer_name"]
 
@@ -81,7 +82,9 @@ def repair_quarantine(store: TableStore, dim_branch: DataFrame, dim_dealer: Data
 def repair_quarantined_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the landed lines into valid sales and a quarantine, repair the quarantine and return what was recovered."""
     store = TableStore(spark, fresh_run_dir(spark, "repair"))
-    lines = one_row_per_line(read_table(spark, tables_dir, "raw_sales").select(*LANDING_COLUMNS, *LINE_KEY))
+    # both outputs read the stored lines, so copies are dropped once and a line goes to one of them only
+    store.write(LINES, one_row_per_line(read_table(spark, tables_dir, "raw_sales").select(*LANDING_COLUMNS, *LINE_KEY)))
+    lines = store.read(LINES)
     store.write(QUARANTINE, quarantine(lines, keep=LINE_KEY))
     valid = trim_text(lines).where(passes_rules())
     store.write(f"{VALID}/landed", valid.withColumn("repaired", F.array().cast("array<string>")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart.model import DIMENSIONS
+from salesmart.operators.dedupe import one_row_per_line
 from salesmart.plans import analytics, audits, dimensions, models, quality, warehouse
 
 
@@ -76,6 +77,11 @@ def test_rows_are_dealt_out_before_members_are_found(spark, sf0001):
     assert "REPARTITION_BY_COL" in _plan(dimensions.stacked_members(rows, {"dim_dealer": DIMENSIONS["dealer"]}))
 
 
+def test_lines_are_dealt_out_once_before_they_are_sorted(spark, sf0001):
+    plan = _plan(one_row_per_line(spark.read.parquet(f"{sf0001}/raw_sales.parquet")))
+    assert plan.count("Exchange ") == 1 and "REPARTITION_BY_COL" in plan
+
+
 def test_resent_files_are_found_by_dealing_out_hashes(spark, sf0001):
     assert "hashpartitioning(file_name#" in (plan := _plan(audits.resent_file_duplicates_job(spark, sf0001)))
     assert "REPARTITION_BY_COL" in plan
