@@ -85,3 +85,10 @@ def test_lines_are_dealt_out_once_before_they_are_sorted(spark, sf0001):
 def test_resent_files_are_found_by_dealing_out_hashes(spark, sf0001):
     assert "hashpartitioning(file_name#" in (plan := _plan(audits.resent_file_duplicates_job(spark, sf0001)))
     assert "REPARTITION_BY_COL" in plan
+
+
+def test_imputation_deals_out_no_names(spark, sf0001):
+    plan = _plan(models.impute_missing_revenue_job(spark, sf0001))
+    lines = plan[plan.index("REPARTITION_BY_COL"):]
+    kept = lines[lines.index("Project ["):].splitlines()[0]
+    assert "model_id" in kept and "dealer" not in kept and "branch" not in kept
