@@ -7,6 +7,7 @@ import pytest
 from salesmart.model import DIMENSIONS
 from salesmart.operators.dedupe import one_row_per_line
 from salesmart.plans import analytics, audits, dimensions, models, quality, warehouse
+from salesmart.sources.landing import read_sales_csv
 
 
 def _plan(df) -> str:
@@ -92,3 +93,15 @@ def test_imputation_deals_out_no_names(spark, sf0001):
     lines = plan[plan.index("REPARTITION_BY_COL"):]
     kept = lines[lines.index("Project ["):].splitlines()[0]
     assert "model_id" in kept and "dealer" not in kept and "branch" not in kept
+
+
+def test_lines_of_accepted_files_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("made up for the test\r\n")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for files too large to be broadcast by their size
+    try:
+        plan = _plan(read_sales_csv(spark, str(tmp_path)).rows)
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
