@@ -42,3 +42,10 @@ def test_state_has_a_partition_per_core(spark, tmp_path, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     partitions = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
     assert len(partitions) == max(cores, 2)
+
+
+def test_a_batch_without_new_branches_numbers_none(spark, monkeypatch):
+    current = spark.sql("SELECT 'A' AS branch_id, 'a' AS branch_name, 4L AS dim_branch_key, 'DT00001' AS name_date_id, true AS name_streamed")
+    batch = spark.sql("SELECT 'A' AS branch_id, 'b' AS branch_name, 'DT00002' AS date_id")
+    monkeypatch.setattr(streaming, "assign_dense_keys", lambda *args: pytest.fail("keys were assigned without new members"))
+    assert [tuple(row) for row in streaming.upsert_branch_batch(current, batch).collect()] == [("A", "b", 4, "DT00002", True)]
