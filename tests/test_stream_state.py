@@ -44,6 +44,16 @@ def test_state_has_a_partition_per_core(spark, tmp_path, name):
     assert len(partitions) == max(cores, 2)
 
 
+def test_small_state_is_in_memory_and_all_settings_return(spark, tmp_path):
+    names = [f"spark.sql.streaming.{name}" for name in (
+        "stateStore.providerClass", "stateStore.rocksdb.trackTotalNumberOfRows", "checkpointFileManagerClass")]
+    before = [spark.conf.get(name, None) for name in names]
+    with streaming._state_settings(spark, str(tmp_path), in_memory=True):
+        store, counted, files = [spark.conf.get(name) for name in names]
+    assert store.endswith("HDFSBackedStateStoreProvider") and counted == "false" and "FileSystemBased" in files
+    assert [spark.conf.get(name, None) for name in names] == before
+
+
 def test_a_batch_without_new_branches_numbers_none(spark, monkeypatch):
     current = spark.sql("SELECT 'A' AS branch_id, 'a' AS branch_name, 4L AS dim_branch_key, 'DT00001' AS name_date_id, true AS name_streamed")
     batch = spark.sql("SELECT 'A' AS branch_id, 'b' AS branch_name, 'DT00002' AS date_id")
